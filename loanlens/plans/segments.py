@@ -73,7 +73,7 @@ def ratio_stats_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB dialect) over the raw tables registered as views.
-# NaN is read as missing with nullif(x, 'NaN'); percentages are 100 * (a / b).
+# NaN is read as missing; percentages are 100 * (a / b).
 
 _PREV_COUNTS = """
 prev AS (
@@ -141,7 +141,7 @@ SELECT age_band, count(*)::BIGINT AS applicants, sum(CASE WHEN TARGET = 1 THEN 1
 FROM b WHERE age_band IS NOT NULL GROUP BY age_band"""
 
 DEFAULT_RATE_BY_INCOME_QUINTILE_SQL = """
-WITH r AS (SELECT nullif(AMT_INCOME_TOTAL, 'NaN'::DOUBLE) AS income, TARGET FROM application_train),
+WITH r AS (SELECT (CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) AS income, TARGET FROM application_train),
 r2 AS (SELECT * FROM r WHERE income IS NOT NULL),
 e AS (SELECT quantile_cont(income, [0.2, 0.4, 0.6, 0.8]) AS q FROM r2),
 t AS (SELECT CASE WHEN income <= q[1] THEN 1 WHEN income <= q[2] THEN 2 WHEN income <= q[3] THEN 3
@@ -167,15 +167,15 @@ FROM c"""
 
 PORTFOLIO_KPIS_SQL = """
 SELECT count(*)::BIGINT AS applicants, avg(TARGET::DOUBLE) AS default_rate,
-       median(nullif(AMT_INCOME_TOTAL, 'NaN'::DOUBLE)) AS median_income,
-       median(nullif(AMT_CREDIT, 'NaN'::DOUBLE)) AS median_credit,
+       median((CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END)) AS median_income,
+       median((CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END)) AS median_credit,
        avg(-DAYS_BIRTH::DOUBLE / 365.25) AS mean_age_years
 FROM application_train"""
 
 SMOOTHED_INCOME_RATIOS_SQL = """
 SELECT SK_ID_CURR, TARGET,
-       nullif(AMT_CREDIT, 'NaN'::DOUBLE) / nullif(nullif(AMT_INCOME_TOTAL, 'NaN'::DOUBLE) + 1.0, 0) AS CREDIT_INCOME_RATIO,
-       nullif(AMT_ANNUITY, 'NaN'::DOUBLE) / nullif(nullif(AMT_INCOME_TOTAL, 'NaN'::DOUBLE) + 1.0, 0) AS ANNUITY_INCOME_RATIO
+       (CASE WHEN isnan(AMT_CREDIT) THEN NULL ELSE AMT_CREDIT END) / nullif((CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) + 1.0, 0) AS CREDIT_INCOME_RATIO,
+       (CASE WHEN isnan(AMT_ANNUITY) THEN NULL ELSE AMT_ANNUITY END) / nullif((CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) + 1.0, 0) AS ANNUITY_INCOME_RATIO
 FROM application_train"""
 
 RATIO_STATS_BY_LABEL_SQL = f"""
