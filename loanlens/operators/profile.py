@@ -180,6 +180,9 @@ def correlated_pairs(df: DataFrame, cols: list[str], min_abs: float = 0.8) -> Da
     row per column pair), and Spark sums them across tasks.  Columns are
     shifted by their minimum first so that the moments stay well conditioned.
     """
+    from loanlens.session import ship_package
+
+    ship_package(df.sparkSession)
     cols = sorted(cols)
     data = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     mins = data.agg(*[F.min(c).alias(c) for c in cols]).collect()[0]
@@ -303,6 +306,11 @@ def approx_cardinality(df: DataFrame, table: str, cols: list[str], rsd: float =
 
 def mean_as_text(v):
     """Shortest round-trip text of a double, NULL for NULL."""
+    from pyspark.sql import SparkSession
+
+    from loanlens.session import ship_package
+
+    ship_package(SparkSession.getActiveSession())
 
     @F.pandas_udf("string")
     def fmt(s: pd.Series) -> pd.Series:

@@ -47,6 +47,49 @@ def data_tag(data_dir: str) -> str:
     return hashlib.sha1(path.encode()).hexdigest()[:12]
 
 
+# Bumped whenever the layout or meaning of stored artefacts changes, so a new
+# release never reads artefacts written by an older one.
+ARTEFACT_VERSION = "v1"
+
+
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     """A path for artefacts derived from ``data_dir``."""
-    return "/".join([checkpoint_root(spark), "loanlens", data_tag(data_dir), *parts])
+    return "/".join([checkpoint_root(spark), "loanlens", ARTEFACT_VERSION, data_tag(data_dir), *parts])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the loanlens package importable in Python workers (once per application).
+
+    Stages that run Python on executors (pandas functions) refer to loanlens
+    functions by module, so the package is zipped and added to the job's
+    Python path, as ``--py-files`` would do.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import io
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = checkpoint_root(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    target_dir = local_root if "://" not in local_root and os.path.isdir(os.path.dirname(local_root) or "/") \
+        else tempfile.mkdtemp(prefix="loanlens-pkg-")
+    os.makedirs(os.path.join(target_dir, "loanlens-pkg"), exist_ok=True)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("loanlens", os.path.relpath(full, pkg_dir)))
+    digest = hashlib.sha1(buf.getvalue()).hexdigest()[:12]
+    path = os.path.join(target_dir, "loanlens-pkg", f"loanlens-{digest}.zip")
+    if not os.path.exists(path):
+        with open(path, "wb") as fh:
+            fh.write(buf.getvalue())
+    sc.addPyFile(path)
+    _SHIPPED.add(sc.applicationId)
