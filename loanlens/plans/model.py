@@ -35,9 +35,9 @@ POSITIVE_WEIGHT = 7.7
 
 DEFAULT_PARAMS = {
     "maxIter": 60,
-    "stepSize": 0.1,
-    "maxDepth": 5,
-    "min_leaf_share": 0.004,
+    "stepSize": 0.05,
+    "maxDepth": 4,
+    "min_leaf_share": 0.02,
     "subsamplingRate": 1.0,
     "featureSubsetStrategy": "0.54",
     "positive_weight": POSITIVE_WEIGHT,
@@ -111,7 +111,8 @@ def booster(params: dict, n_rows: int) -> GBTClassifier:
         featuresCol="features", labelCol="TARGET", weightCol="weight", maxIter=int(params["maxIter"]),
         stepSize=float(params["stepSize"]), maxDepth=int(params["maxDepth"]), minInstancesPerNode=min_leaf,
         subsamplingRate=float(params["subsamplingRate"]), featureSubsetStrategy=str(params["featureSubsetStrategy"]),
-        maxBins=int(params.get("maxBins", 64)), seed=int(params.get("seed", 42)))
+        maxBins=int(params.get("maxBins", 64)), seed=int(params.get("seed", 42)),
+        checkpointInterval=int(params.get("checkpointInterval", 10)))
 
 
 def fit_bundle(matrix: DataFrame, prep: feat.FeaturePrep, params: dict | None = None) -> ModelBundle:
