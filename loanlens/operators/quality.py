@@ -30,12 +30,13 @@ def duplicate_report(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
     equal, and NaN equals NaN); keys by grouping on the key, with partial
     aggregation so a hot key is pre-counted in every task.
     """
-    rows = df.agg(F.count(F.lit(1)).alias("rows"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
+    rows = per_row.agg(F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("rows"),
+                       F.count(F.lit(1)).alias("distinct_rows"))
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("c"))
     rep = per_key.agg(count_where(F.col("c") > 1).alias("repeated_keys"),
                       F.coalesce(F.sum(F.when(F.col("c") > 1, F.col("c"))), F.lit(0)).alias("rows_on_repeated_keys"))
-    return rows.crossJoin(distinct).crossJoin(rep).select(
+    return rows.crossJoin(rep).select(
         F.lit(table).alias("table"), F.lit(",".join(keys)).alias("key_columns"), "rows",
         (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"), "repeated_keys",
         F.col("rows_on_repeated_keys").cast("bigint").alias("rows_on_repeated_keys"))

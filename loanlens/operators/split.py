@@ -4,7 +4,7 @@ Rows are ordered within their class by a seeded hash of the key, so the
 assignment depends only on the seed and the keys, never on partitioning or
 row order.  The per-class rank is computed without a global window: rows
 are bucketed by the hash's top bits, the bucket sizes (at most
-``2**bits`` rows per class) give each bucket's offset, and the running
+``2**HASH_BITS`` rows per class) give each bucket's offset, and the running
 rank is taken inside each bucket only.
 """
 
@@ -15,7 +15,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-HASH_BITS = 10
+HASH_BITS = 16
 
 
 def class_rank(df: DataFrame, label: str = "TARGET", key: str = "SK_ID_CURR", seed: int = 42) -> DataFrame:

@@ -66,9 +66,7 @@ class ModelBundle:
 
     def prepared(self, matrix: DataFrame, serving: bool = False) -> DataFrame:
         """Fill missing inputs: fitted fills in batch mode, zero in serving mode."""
-        cols = [F.col(self.prep.key)]
-        cols += [c for c in matrix.columns if c not in self.prep.features and c != self.prep.key]
-        cols = [F.col(c) if isinstance(c, str) else c for c in cols]
+        cols = [F.col(c) for c in matrix.columns if c not in self.prep.features]
         for name in self.prep.features:
             c = F.col(name).cast("double") if name in matrix.columns else F.lit(None).cast("double")
             fill = 0.0 if serving else (self.fill.get(name) if self.fill.get(name) is not None else 0.0)
