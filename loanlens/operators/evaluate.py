@@ -27,7 +27,7 @@ def usable(scored: DataFrame, score: str = "probability", label: str = "TARGET")
 
 
 def score_cdf(scored: DataFrame, groups: list[str], score: str = "probability", label: str = "TARGET",
-              buckets: int = 1024) -> DataFrame:
+              buckets: int = 65536) -> DataFrame:
     """Per group and distinct score: positives and negatives at that score, those
     strictly below it, and the group totals P and N.  Scores lie in [0, 1]."""
     per = scored.groupBy(*groups, score).agg(

@@ -99,6 +99,22 @@ def rate_by_age_band(app: DataFrame) -> DataFrame:
     return _with_pct(grouped)
 
 
+# Employment tenure bands in years: (label, upper bound exclusive); open above 10.
+TENURE_BANDS = (("<2", 2.0), ("2-5", 5.0), ("5-10", 10.0), ("10+", None))
+
+
+def rate_by_tenure_band(app: DataFrame) -> DataFrame:
+    """Default rate by years employed; the 'not employed' sentinel and missing
+    days form their own band."""
+    days = F.nullif(F.col("DAYS_EMPLOYED"), F.lit(365243))
+    years = -days.cast("double") / F.lit(365.25)
+    band = F.when(years.isNull(), F.lit("not employed"))
+    for label, hi in TENURE_BANDS:
+        band = band.when(years < hi, F.lit(label)) if hi is not None else band.otherwise(F.lit(label))
+    grouped = _labelled(app).groupBy(band.alias("tenure_band")).agg(*_rate_columns())
+    return _with_pct(grouped)
+
+
 def rate_by_income_quintile(app: DataFrame) -> DataFrame:
     """Default rate by income quintile with exact interpolated edges.
 

@@ -44,6 +44,11 @@ def default_rate_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.rate_by_age_band(_app(spark, data_dir).select("DAYS_BIRTH", "TARGET"))
 
 
+def default_rate_by_tenure_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default rate of labelled applicants by years employed."""
+    return seg.rate_by_tenure_band(_app(spark, data_dir).select("DAYS_EMPLOYED", "TARGET"))
+
+
 def default_rate_by_income_quintile(spark: SparkSession, data_dir: str) -> DataFrame:
     return seg.rate_by_income_quintile(_app(spark, data_dir).select("AMT_INCOME_TOTAL", "TARGET"))
 
@@ -140,6 +145,15 @@ SELECT age_band, count(*)::BIGINT AS applicants, sum(CASE WHEN TARGET = 1 THEN 1
        100.0::DOUBLE * (sum(CASE WHEN TARGET = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*)) AS default_pct
 FROM b WHERE age_band IS NOT NULL GROUP BY age_band"""
 
+DEFAULT_RATE_BY_TENURE_BAND_SQL = """
+WITH a AS (SELECT -(CASE WHEN DAYS_EMPLOYED = 365243 THEN NULL ELSE DAYS_EMPLOYED END)::DOUBLE / 365.25 AS y, TARGET
+           FROM application_train WHERE TARGET IS NOT NULL),
+b AS (SELECT CASE WHEN y IS NULL THEN 'not employed' WHEN y < 2 THEN '<2' WHEN y < 5 THEN '2-5'
+                  WHEN y < 10 THEN '5-10' ELSE '10+' END AS tenure_band, TARGET FROM a)
+SELECT tenure_band, count(*)::BIGINT AS applicants, sum(CASE WHEN TARGET = 1 THEN 1 ELSE 0 END)::BIGINT AS defaults,
+       100.0::DOUBLE * (sum(CASE WHEN TARGET = 1 THEN 1 ELSE 0 END)::DOUBLE / count(*)) AS default_pct
+FROM b GROUP BY tenure_band"""
+
 DEFAULT_RATE_BY_INCOME_QUINTILE_SQL = """
 WITH r AS (SELECT (CASE WHEN isnan(AMT_INCOME_TOTAL) THEN NULL ELSE AMT_INCOME_TOTAL END) AS income, TARGET FROM application_train),
 r2 AS (SELECT * FROM r WHERE income IS NOT NULL),

@@ -10,6 +10,7 @@ CASES = [
     ("history_coverage", S.HISTORY_COVERAGE_SQL),
     ("default_rate_by_age_band", S.DEFAULT_RATE_BY_AGE_BAND_SQL),
     ("default_rate_by_income_quintile", S.DEFAULT_RATE_BY_INCOME_QUINTILE_SQL),
+    ("default_rate_by_tenure_band", S.DEFAULT_RATE_BY_TENURE_BAND_SQL),
     ("contract_status_outcomes", S.CONTRACT_STATUS_OUTCOMES_SQL),
     ("client_tenure", S.CLIENT_TENURE_SQL),
     ("portfolio_kpis", S.PORTFOLIO_KPIS_SQL),
@@ -45,3 +46,10 @@ def test_approval_bucket_edges(spark):
     rows = {r.bucket: r for r in rate_by_approval_bucket(spark, hist).collect()}
     assert [rows[b].applicants for b in ("No History", "Low (0-50%)", "High (50-100%)")] == [1, 1, 1]
     assert rows["Low (0-50%)"].default_pct == 100.0
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_odd_rows_match_reference_sql(spark, odd_dir, name, sql):
+    from tests.helpers import assert_same, duck
+
+    assert_same(getattr(S, name)(spark, odd_dir), duck(odd_dir), sql)
