@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions import count_where, safe_div
+from loanlens.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
@@ -46,16 +47,16 @@ def numeric_summary(spark: SparkSession, df: DataFrame, cols: list[str]) -> Data
     long = long_values(df, cols).where(F.col("v").isNotNull())
     stats = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"),
-        F.min("v").alias("min"), F.percentile("v", [0.25, 0.5, 0.75]).alias("q"), F.max("v").alias("max"))
-    out = column_list(spark, cols).join(stats, "column_name", "left")
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    quarts = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75]).drop("n")
+    out = column_list(spark, cols).join(stats, "column_name", "left").join(quarts, "column_name", "left")
     return out.select("column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean", "sd", "min",
                       F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "max")
 
 
 def quartile_fences(long: DataFrame, k: float = 1.5) -> DataFrame:
     """Per column: n, q1, median, q3 and the k * IQR fences (columns with values only)."""
-    q = long.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"),
-                                        F.percentile("v", [0.25, 0.5, 0.75]).alias("q"))
+    q = exact_quantiles(long, ["column_name"], [0.25, 0.5, 0.75])
     iqr = F.col("q3") - F.col("q1")
     return q.select("column_name", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                     F.col("q")[2].alias("q3")).select(
@@ -274,9 +275,9 @@ def add_missing_flags(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def median_values(spark: SparkSession, df: DataFrame, cols: list[str]) -> DataFrame:
     long = long_values(df, cols)
-    agg = long.groupBy("column_name").agg(F.median("v").alias("median"),
-                                          count_where(F.col("v").isNull()).alias("missing"))
-    return column_list(spark, cols).join(agg, "column_name", "left").select(
+    agg = long.groupBy("column_name").agg(count_where(F.col("v").isNull()).alias("missing"))
+    med = exact_quantiles(long, ["column_name"], [0.5]).select("column_name", F.col("q")[0].alias("median"))
+    return column_list(spark, cols).join(agg, "column_name", "left").join(med, "column_name", "left").select(
         "column_name", "median", F.coalesce("missing", F.lit(0)).cast("bigint").alias("missing"))
 
 

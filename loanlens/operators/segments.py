@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.functions import count_where, safe_div
+from loanlens.operators.quantiles import exact_quantiles
 
 
 def _labelled(df: DataFrame, label: str = "TARGET") -> DataFrame:
@@ -123,7 +124,8 @@ def rate_by_income_quintile(app: DataFrame) -> DataFrame:
     """
     income = F.col("AMT_INCOME_TOTAL")
     rows = app.where(income.isNotNull())
-    edges = rows.agg(F.percentile(income, [0.2, 0.4, 0.6, 0.8]).alias("e"))
+    long = rows.select(F.lit("income").alias("g"), income.alias("v"))
+    edges = exact_quantiles(long, ["g"], [0.2, 0.4, 0.6, 0.8]).select(F.col("q").alias("e"))
     e = [F.col("e")[i] for i in range(4)]
     quintile = (F.when(income <= e[0], 1).when(income <= e[1], 2).when(income <= e[2], 3)
                 .when(income <= e[3], 4).otherwise(5))
@@ -175,18 +177,24 @@ def client_tenure(prev: DataFrame) -> DataFrame:
 
 
 def portfolio_kpis(app: DataFrame) -> DataFrame:
-    return app.agg(
+    head = app.agg(
         F.count(F.lit(1)).alias("applicants"),
         F.avg(F.col("TARGET").cast("double")).alias("default_rate"),
-        F.median("AMT_INCOME_TOTAL").alias("median_income"),
-        F.median("AMT_CREDIT").alias("median_credit"),
         F.avg(age_years()).alias("mean_age_years"))
+    long = app.select(F.lit(None).cast("int").alias("_"), "AMT_INCOME_TOTAL", "AMT_CREDIT").unpivot(
+        "_", ["AMT_INCOME_TOTAL", "AMT_CREDIT"], "column_name", "v")
+    med = exact_quantiles(long, ["column_name"], [0.5]).agg(
+        F.max(F.when(F.col("column_name") == "AMT_INCOME_TOTAL", F.col("q")[0])).alias("median_income"),
+        F.max(F.when(F.col("column_name") == "AMT_CREDIT", F.col("q")[0])).alias("median_credit"))
+    return head.crossJoin(med).select("applicants", "default_rate", "median_income", "median_credit",
+                                      "mean_age_years")
 
 
 def ratio_stats_by_label(ratios: DataFrame) -> DataFrame:
     """Mean, exact median and sample deviation of the smoothed ratios per class."""
     long = ratios.where(F.col("TARGET").isin(0, 1)).unpivot(
-        "TARGET", ["CREDIT_INCOME_RATIO", "ANNUITY_INCOME_RATIO"], "ratio", "v")
-    return long.where(F.col("v").isNotNull()).groupBy("ratio", "TARGET").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.median("v").alias("median"),
-        F.stddev_samp("v").alias("sd"))
+        "TARGET", ["CREDIT_INCOME_RATIO", "ANNUITY_INCOME_RATIO"], "ratio", "v").where(F.col("v").isNotNull())
+    stats = long.groupBy("ratio", "TARGET").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"))
+    med = exact_quantiles(long, ["ratio", "TARGET"], [0.5]).select("ratio", "TARGET", F.col("q")[0].alias("median"))
+    return stats.join(med, ["ratio", "TARGET"]).select("ratio", "TARGET", "n", "mean", "median", "sd")

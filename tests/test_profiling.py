@@ -33,3 +33,23 @@ def test_odd_rows_match_reference_sql(spark, odd_dir, name, sql):
     from tests.helpers import assert_same, duck
 
     assert_same(getattr(P, name)(spark, odd_dir), duck(odd_dir), sql, digits=8)
+
+
+def test_exact_quantiles_equal_percentile(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from loanlens.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(1)
+    values = [-1e6, -3.5, 0.0, 1e-9, 7.0, 8.0, 8.000001, 1e6]
+    rows = [("a", rnd.choice(values) if rnd.random() < 0.3 else rnd.gauss(0, 100)) for _ in range(3000)]
+    rows += [("b", float(i % 5)) for i in range(11)] + [("c", 42.0), ("d", None)]
+    df = spark.createDataFrame(rows, "column_name string, v double")
+    probs = [0.0, 0.05, 0.25, 0.5, 0.75, 0.95, 1.0]
+    got = {r.column_name: r.q for r in exact_quantiles(df, ["column_name"], probs).collect()}
+    ref = {r.column_name: r.q for r in df.groupBy("column_name").agg(F.percentile("v", probs).alias("q")).collect()}
+    assert set(got) == {k for k, v in ref.items() if v is not None}
+    for k, q in got.items():
+        assert q == pytest.approx(ref[k], rel=1e-12, abs=1e-12)
