@@ -57,7 +57,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, id_col: str = "page_id", u
     urls = split_url(pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url")), "url").select(
         "page_id", "host", "path", host_key(F.col("host")).alias("key"), F.xxhash64("page_id", "url").alias("tie"))
     slots = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sample = sorted(tuple(r) for r in urls.orderBy("tie").limit(slots * SAMPLE_PER_SLOT).select("key", "path", "tie").collect())
+    share = min(1.0, slots * SAMPLE_PER_SLOT / max(1, pages.count()))
+    sample = sorted(tuple(r) for r in urls.select("key", "path", "tie").sample(share, 3).collect())
     cuts = sample[SAMPLE_PER_SLOT::SAMPLE_PER_SLOT]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
