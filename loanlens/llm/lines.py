@@ -10,7 +10,7 @@ from loanlens.llm.common import LOWER, UPPER, read
 from loanlens.session import ensure_checkpoint_dir
 
 MIN_CHARS = 10
-# Lines are looked at in this many sampled occurrences to find very common ones; a line
+# Lines are looked at in about this many sampled occurrences to find very common ones; a line
 # that makes up at least 1 in HOT_SHARE of them is treated as common.
 HOT_SAMPLE, HOT_SHARE = 100_000, 5_000
 WHITE = " \t\n\x0b\x0c\r"
@@ -44,7 +44,7 @@ def line_keep_maps(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_i
             .select("doc_id", "pos", _line_key(F.col("line")).alias("key")).where(F.char_length(key) >= min_chars)
             .select("doc_id", "pos", F.xxhash64(key).alias("h"), F.hash(key).alias("h2")).checkpoint())
     line = ["h", "h2"]
-    sampled = seen.orderBy(F.xxhash64("doc_id", "pos")).limit(HOT_SAMPLE)
+    sampled = seen.sample(min(1.0, HOT_SAMPLE / max(1, seen.count())), 3)
     common = sampled.groupBy(*line).count().where(F.col("count") > HOT_SAMPLE // HOT_SHARE).select(*line)
     first_common = seen.join(F.broadcast(common), line).groupBy(*line).agg(F.min("doc_id").alias("first"))
     marked = seen.join(F.broadcast(first_common), line, "left")
