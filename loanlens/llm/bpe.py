@@ -8,6 +8,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import map_batches, read, ship_file
+from loanlens.llm.common import map_batches, read, row_slices, ship_file
 from loanlens.llm.lexicon import Lexicon, compile_words
 
 # How byte-level vocabularies cut text into words before merging.
@@ -26,7 +27,7 @@ PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 LEXICON_WORDS = 100_000
 FREQUENT_SHARE = 2e-6
 # Characters handled at a time.
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 20
 # Longer words are merged one by one with a heap.
 LONG_WORD = 64
 NO_PAIR = np.int64(1) << 62
@@ -312,7 +313,7 @@ def encode(docs: DataFrame, *, text_col: str = "text", name: str = "ids", vocabu
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(*map(SparkFiles.get, files))
-        for batch in batches:
+        for batch in chain.from_iterable(row_slices(b, BLOCK_CHARS) for b in batches):
             parts, sizes = [np.zeros(0, np.int32)], np.zeros(batch.num_rows, np.int64)
             for block, owners in _blocks(batch.column(batch.num_columns - 1), encoder.vocabulary.special_pattern):
                 coded = pa.array(block).dictionary_encode()
@@ -343,7 +344,7 @@ def decode(tokens: DataFrame, *, ids_col: str = "ids", name: str = "decoded", vo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _vocabulary(SparkFiles.get(file)).bytes
         known = pa.array([*table, b""], pa.large_binary())
-        for batch in batches:
+        for batch in chain.from_iterable(row_slices(b, BLOCK_CHARS) for b in batches):
             column = batch.column(batch.num_columns - 1)
             ids = column.flatten().fill_null(len(table)).to_numpy(zero_copy_only=False)
             ids = np.where((ids >= 0) & (ids < len(table)), ids, len(table))

@@ -6,6 +6,7 @@ import os
 import tempfile
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,17 @@ def map_batches(df: DataFrame, func: Callable[[Iterator[pa.RecordBatch]], Iterat
     return df.mapInArrow(func, schema)
 
 
+def row_slices(batch: pa.RecordBatch, max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in slices whose last column holds about ``max_bytes``, one row at least."""
+    column = batch.column(batch.num_columns - 1)
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset:column.offset + batch.num_rows + 1].astype(np.int64)
+    start = 0
+    while start < batch.num_rows:
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + max_bytes, "right")) - 1)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
 def ship_file(spark: SparkSession, name: str, write: Callable[[str], None]) -> str:
     """Write a bounded file on the driver and copy it to every executor.
 
