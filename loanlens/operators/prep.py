@@ -13,13 +13,15 @@ from loanlens.operators.quantiles import exact_quantiles
 
 
 def winsorize(df: DataFrame, cols: list[str], lo: float = 0.05, hi: float = 0.95) -> DataFrame:
-    """Raise values below the exact lo percentile to it and lower values above hi."""
+    """Raise values below the exact lo percentile to it and lower values above hi; missing stays missing."""
     long = df.select(F.lit(None).cast("int").alias("_"), *[F.col(c).cast("double") for c in cols]).unpivot(
         "_", list(cols), "column_name", "v")
     q = exact_quantiles(long, ["column_name"], [lo, hi])
     caps = q.agg(*[F.max(F.when(F.col("column_name") == c, F.col("q"))).alias(f"__q_{c}") for c in cols])
     out = df.crossJoin(F.broadcast(caps))
-    capped = {c: F.least(F.greatest(F.col(c), F.col(f"__q_{c}")[0]), F.col(f"__q_{c}")[1]) for c in cols}
+    # greatest and least skip NULL, so missing values are kept apart
+    capped = {c: F.when(F.col(c).isNotNull(), F.least(F.greatest(F.col(c), F.col(f"__q_{c}")[0]), F.col(f"__q_{c}")[1]))
+              for c in cols}
     return out.select(*[capped.get(c, F.col(c)).alias(c) for c in df.columns])
 
 

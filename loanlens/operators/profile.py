@@ -97,7 +97,11 @@ def histograms(spark: SparkSession, df: DataFrame, cols: list[str], bins: int =
                                           F.count(F.lit(1)).alias("n"))
     rng = rng.withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(float(bins)))
     raw_bin = F.floor((F.col("v") - F.col("lo")) / F.col("w")).cast("int") + 1
-    b = F.when(F.col("w") == 0, F.lit(1)).otherwise(F.least(raw_bin, F.lit(bins)))
+    near = F.greatest(F.least(raw_bin, F.lit(bins)), F.lit(1))
+    # rounding can put a value next to its bin: the printed edges decide
+    near = (near + F.when((near < bins) & (F.col("v") >= F.col("lo") + near * F.col("w")), 1)
+            .when((near > 1) & (F.col("v") < F.col("lo") + (near - 1) * F.col("w")), -1).otherwise(0))
+    b = F.when(F.col("w") == 0, F.lit(1)).otherwise(near)
     counts = long.join(F.broadcast(rng), "column_name").groupBy("column_name", b.alias("bin")).agg(
         F.count(F.lit(1)).alias("count"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
@@ -141,9 +145,10 @@ def label_correlation(df: DataFrame, cols: list[str], label: str = "TARGET") ->
     agg = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("pairs"), F.regr_sxx(y, "v").alias("sxx"), F.regr_syy(y, "v").alias("syy"),
         F.regr_sxy(y, "v").alias("sxy"))
-    out = agg.select("column_name", _pearson(F.col("pairs"), F.col("sxx"), F.col("syy"), F.col("sxy")).alias("r"),
-                     "pairs")
-    # rank on r rounded to 12 places so that rounding noise never reorders equal correlations
+    out = column_list(df.sparkSession, cols).join(agg, "column_name", "left").select(
+        "column_name", _pearson(F.col("pairs"), F.col("sxx"), F.col("syy"), F.col("sxy")).alias("r"),
+        F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs"))
+    # columns with equal correlations differ by rounding noise, so the rank looks at 12 places
     rank = F.row_number().over(Window.orderBy(F.bround("r", 12).desc_nulls_last(), "column_name"))
     return out.select("column_name", "r", "pairs", rank.cast("int").alias("rank"))
 
@@ -294,6 +299,7 @@ def approx_summary(df: DataFrame, table: str, cols: list[str], accuracy: int = 1
     agg = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n"), F.avg("v").alias("mean"), F.min("v").alias("min"),
         F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy).alias("q"), F.max("v").alias("max"))
+    agg = column_list(df.sparkSession, cols).join(agg, "column_name", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     return agg.select(F.lit(table).alias("table"), "column_name", "n", "mean", "min", F.col("q")[0].alias("q1"),
                       F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "max")
 

@@ -21,10 +21,11 @@ MANTISSA_BUCKETS = 1024
 def order_bucket(v: Column) -> Column:
     """A long that never decreases as v increases (0 for v = 0)."""
     a = F.abs(v)
-    e = F.floor(F.log2(a))
+    e = F.floor(F.log2(F.when(a < float("inf"), a)))
     m = F.least(F.greatest(F.floor((a / F.pow(F.lit(2.0), e) - 1) * MANTISSA_BUCKETS), F.lit(0)),
                 F.lit(MANTISSA_BUCKETS - 1))
     key = (e + 1100) * MANTISSA_BUCKETS + m + 1
+    key = F.when(a == float("inf"), F.lit(2200 * MANTISSA_BUCKETS)).otherwise(key)
     return F.when(v == 0, F.lit(0)).otherwise(F.signum(v) * key).cast("long")
 
 

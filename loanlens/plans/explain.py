@@ -125,13 +125,16 @@ def tree_shap(x: np.ndarray, trees: list[dict], scale: float = 1.0) -> tuple[np.
     return phi, base
 
 
-def attributions(spark: SparkSession, matrix: DataFrame, bundle: mdl.ModelBundle, bundle_path: str) -> DataFrame:
+def attributions(spark: SparkSession, matrix: DataFrame, bundle: mdl.ModelBundle, bundle_path: str,
+                 largest: int | None = None) -> DataFrame:
     """One row per applicant and model feature: aligned input, log-odds
-    contribution, and the model's expected log-odds."""
+    contribution, and the model's expected log-odds.  With ``largest``, only
+    that many features of each applicant, by absolute contribution and name."""
     ship_package(spark)
     trees = load_trees(spark, bundle, bundle_path)
     names = list(bundle.prep.features)
     fills = np.array([0.0 if bundle.fill.get(c) is None else float(bundle.fill[c]) for c in names])
+    by_name = np.argsort(np.argsort(names))
     key = bundle.prep.key
     aligned = matrix.select(key, *[(F.col(c) if c in matrix.columns else F.lit(None)).cast("double").alias(c)
                                    for c in names])
@@ -141,13 +144,13 @@ def attributions(spark: SparkSession, matrix: DataFrame, bundle: mdl.ModelBundle
             raw = pdf[names].to_numpy(dtype="float64", na_value=np.nan)
             x = np.where(np.isnan(raw), fills, raw)
             phi, base = tree_shap(x, trees, scale=2.0)
-            n, p = raw.shape
+            order = np.lexsort((np.broadcast_to(by_name, phi.shape), -np.abs(phi)), axis=1)[:, :largest]
             yield pd.DataFrame({
-                key: np.repeat(pdf[key].to_numpy(dtype="int64"), p),
-                "feature": np.tile(np.array(names, dtype=object), n),
-                "value": raw.reshape(-1),
-                "contribution": phi.reshape(-1),
-                "base": np.full(n * p, base),
+                key: np.repeat(pdf[key].to_numpy(dtype="int64"), order.shape[1]),
+                "feature": np.array(names, dtype=object)[order].reshape(-1),
+                "value": np.take_along_axis(raw, order, 1).reshape(-1),
+                "contribution": np.take_along_axis(phi, order, 1).reshape(-1),
+                "base": base,
             })
 
     schema = f"{key} bigint, feature string, value double, contribution double, base double"
@@ -155,11 +158,12 @@ def attributions(spark: SparkSession, matrix: DataFrame, bundle: mdl.ModelBundle
     return out.withColumn("value", F.when(F.isnan("value"), F.lit(None)).otherwise(F.col("value")))
 
 
-def feature_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attributions of the saved model for every applicant of the scoring table."""
+def feature_attributions(spark: SparkSession, data_dir: str, table: str = "application_train",
+                         largest: int | None = None) -> DataFrame:
+    """Attributions of the saved model for every applicant of an application table."""
     bundle = mdl.saved_model(spark, data_dir)
-    matrix = mdl.scoring_features(spark, data_dir, bundle.prep)
-    return attributions(spark, matrix, bundle, mdl.model_dir(spark, data_dir))
+    matrix = mdl.scoring_features(spark, data_dir, bundle.prep, app=read_table(spark, data_dir, table))
+    return attributions(spark, matrix, bundle, mdl.model_dir(spark, data_dir), largest)
 
 
 def top_contributions(attr: DataFrame, n: int = 10) -> DataFrame:
@@ -171,7 +175,7 @@ def top_contributions(attr: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return top_contributions(feature_attributions(spark, data_dir), 10)
+    return top_contributions(feature_attributions(spark, data_dir, largest=10), 10)
 
 
 def reason_inputs(spark: SparkSession, app: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
@@ -207,7 +211,7 @@ def applicant_explanation(spark: SparkSession, data_dir: str, top_n: int = 3) ->
     tables = feat.history_tables(spark, data_dir)
     matrix = mdl.scoring_features(spark, data_dir, bundle.prep, tables=tables, app=app)
     scored = bundle.score(matrix).select("SK_ID_CURR", "probability")
-    top = top_contributions(attributions(spark, matrix, bundle, mdl.model_dir(spark, data_dir)), top_n)
+    top = top_contributions(attributions(spark, matrix, bundle, mdl.model_dir(spark, data_dir), top_n), top_n)
     drivers = top.groupBy("SK_ID_CURR").agg(F.sort_array(F.collect_list(F.struct(
         "rank", "feature", "contribution", "impact"))).alias("top_features"))
     reasons = decide.reason_codes(reason_inputs(spark, app, tables))

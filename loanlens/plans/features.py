@@ -18,7 +18,7 @@ import logging
 import re
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,7 +30,8 @@ log = logging.getLogger(__name__)
 
 # Name fragments of columns whose missing values mean zero.
 ZERO_FILL_MARKERS = ("AMT_", "NUM_", "_COUNT", "_TOTAL", "_SUM")
-MAX_LEVELS = 100
+# Text columns with fewer levels than this become indicators in ``one_hot``.
+FEW_LEVELS = 50
 
 
 def rollups(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame]]:
@@ -114,19 +115,15 @@ class FeaturePrep:
         return cls(**json.loads(text))
 
 
-def fit_prep(joined: DataFrame, label: str = "TARGET", key: str = "SK_ID_CURR",
-             max_levels: int = MAX_LEVELS) -> FeaturePrep:
+def fit_prep(joined: DataFrame, label: str = "TARGET", key: str = "SK_ID_CURR") -> FeaturePrep:
     """Fit the text vocabularies (one pass over all text columns) and freeze
     the feature order.  Levels sort by code point and the first is dropped;
-    a column keeps at most ``max_levels`` of its most frequent levels."""
+    all others are kept."""
     text = [f.name for f in joined.schema.fields if isinstance(f.dataType, T.StringType) and f.name != key]
     vocab: dict[str, list[str]] = {c: [] for c in text}
     if text:
         long = joined.select(*text).unpivot([], text, "column_name", "level").where(F.col("level").isNotNull())
-        counts = long.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("n"))
-        top = counts.withColumn("r", F.row_number().over(
-            Window.partitionBy("column_name").orderBy(F.col("n").desc(), "level"))).where(F.col("r") <= max_levels)
-        for row in top.select("column_name", "level").collect():
+        for row in long.distinct().collect():
             vocab[row.column_name].append(row.level)
     vocab = {c: sorted(levels)[1:] for c, levels in vocab.items()}
     features, sources, seen = [], {}, set()
@@ -170,12 +167,15 @@ def history_tables(spark: SparkSession, data_dir: str, names=HISTORY_TABLES) ->
 
 
 def one_hot(train: DataFrame, other: DataFrame | None = None, key: str = "SK_ID_CURR",
-            max_levels: int = MAX_LEVELS) -> DataFrame:
-    """0/1 indicators for the text columns of applications, levels fitted on
-    ``train`` (first level in code-point order dropped); ``other`` rows are
-    encoded with the same levels."""
-    text = [f.name for f in train.schema.fields if isinstance(f.dataType, T.StringType)]
-    prep = fit_prep(train.select(key, *text), label="__none__", key=key, max_levels=max_levels)
+            few_levels: int = FEW_LEVELS) -> DataFrame:
+    """0/1 indicators for the text columns of applications that have fewer than
+    ``few_levels`` levels in ``train`` (first level in code-point order
+    dropped); ``other`` rows are encoded with the same levels."""
+    text = [f.name for f in train.schema.fields if isinstance(f.dataType, T.StringType) and f.name != key]
+    if text:
+        levels = train.agg(*[F.count_distinct(c).alias(c) for c in text]).first()
+        text = [c for c in text if levels[c] < few_levels]
+    prep = fit_prep(train.select(key, *text), label="__none__", key=key)
     out = encode(train.select(key, *text), prep).withColumn("source", F.lit("train"))
     if other is not None:
         out = out.unionByName(encode(other.select(key, *[c for c in text if c in other.columns]), prep)

@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from loanlens.operators import evaluate, split
+from loanlens.operators.profile import long_values
+from loanlens.operators.quantiles import exact_quantiles
 from loanlens.plans import features as feat
-from loanlens.session import ensure_checkpoint_dir, work_path
+from loanlens.session import ensure_checkpoint_dir, run_path, work_path
 from loanlens.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -96,11 +98,10 @@ class ModelBundle:
                    params=meta["params"])
 
 
-def fit_fill_values(matrix: DataFrame, features: list[str], accuracy: int = 10000) -> dict:
-    """Approximate median of every feature over the given rows (one pass)."""
-    row = matrix.agg(*[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(c)
-                       for c in features]).collect()[0]
-    return {c: (None if row[c] is None else float(row[c])) for c in features}
+def fit_fill_values(matrix: DataFrame, features: list[str]) -> dict:
+    """Exact median of every feature over the given rows, so fills don't depend on partitioning."""
+    found = exact_quantiles(long_values(matrix, features), ["column_name"], [0.5])
+    return dict.fromkeys(features) | {r.column_name: r.q[0] for r in found.collect()}
 
 
 def booster(params: dict, n_rows: int) -> GBTClassifier:
@@ -137,22 +138,23 @@ def build_training_features(spark: SparkSession, data_dir: str) -> tuple[DataFra
     ensure_checkpoint_dir(spark)
     app = read_table(spark, data_dir, "application_train").where(F.col("TARGET").isNotNull())
     joined = feat.build_joined(app, feat.history_tables(spark, data_dir))
-    path = work_path(spark, data_dir, "features", "train")
-    joined.write.mode("overwrite").parquet(path + "_joined")
+    path = run_path(spark, data_dir, "features", "train")
+    joined.write.parquet(path + "_joined")
     joined = spark.read.parquet(path + "_joined")
     prep = feat.fit_prep(joined)
-    feat.encode(joined, prep, keep_label=True).write.mode("overwrite").parquet(path)
-    _write_text(spark, work_path(spark, data_dir, "features", "prep.json"), prep.to_json())
+    feat.encode(joined, prep, keep_label=True).write.parquet(path)
+    _write_text(spark, work_path(spark, data_dir, "features", "latest.json"),
+                json.dumps({"path": path, "prep": prep.to_json()}))
     return spark.read.parquet(path), prep
 
 
 def training_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, feat.FeaturePrep]:
     """The written training feature table and its preparation, built if absent."""
-    text = _read_text(spark, work_path(spark, data_dir, "features", "prep.json"))
+    text = _read_text(spark, work_path(spark, data_dir, "features", "latest.json"))
     if text is not None:
         try:
-            return spark.read.parquet(work_path(spark, data_dir, "features", "train")), \
-                feat.FeaturePrep.from_json(text)
+            latest = json.loads(text)
+            return spark.read.parquet(latest["path"]), feat.FeaturePrep.from_json(latest["prep"])
         except AnalysisException:
             pass
     return build_training_features(spark, data_dir)
@@ -175,8 +177,8 @@ def scoring_features(spark: SparkSession, data_dir: str, prep: feat.FeaturePrep,
 def scoring_feature_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write one aligned feature row per applicant to score."""
     _, prep = training_features(spark, data_dir)
-    path = work_path(spark, data_dir, "features", "score")
-    scoring_features(spark, data_dir, prep).write.mode("overwrite").parquet(path)
+    path = run_path(spark, data_dir, "features", "score")
+    scoring_features(spark, data_dir, prep).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -196,10 +198,11 @@ def _auc(scored: DataFrame) -> float | None:
 
 
 def train_default_model(spark: SparkSession, data_dir: str, params: dict | None = None):
-    """Split, fit on the training split, score both splits, refit on all rows, save.
+    """Build features from the current tables, split, fit on the training split,
+    score both splits, refit on all rows, save.
 
     Returns (summary rows, bundle, holdout scores path)."""
-    matrix, prep = training_features(spark, data_dir)
+    matrix, prep = build_training_features(spark, data_dir)
     labelled = matrix.where(F.col("TARGET").isNotNull())
     parts = split.stratified_split(spark, labelled, test=0.2, seed=42)
     work = work_path(spark, data_dir, "model_split")

@@ -185,8 +185,9 @@ SELECT column_name, q1, median, q3, lower_whisker, upper_whisker, outliers FROM
 EQUAL_WIDTH_HISTOGRAMS_SQL = f"""
 WITH l AS (SELECT * FROM ({_long(_APP_NUMERIC)}) WHERE v IS NOT NULL),
 r AS (SELECT column_name, min(v) AS lo, max(v) AS hi, (max(v) - min(v)) / 30.0 AS w FROM l GROUP BY 1),
-b AS (SELECT column_name, CASE WHEN w = 0 THEN 1 ELSE least(floor((v - lo) / w)::INT + 1, 30) END AS bin
-      FROM l JOIN r USING (column_name)),
+n AS (SELECT *, CASE WHEN w = 0 THEN 1 ELSE least(floor((v - lo) / w)::INT + 1, 30) END AS near FROM l JOIN r USING (column_name)),
+b AS (SELECT column_name, CASE WHEN w > 0 AND near < 30 AND v >= lo + near * w THEN near + 1
+                               WHEN w > 0 AND near > 1 AND v < lo + (near - 1) * w THEN near - 1 ELSE near END AS bin FROM n),
 cnt AS (SELECT column_name, bin, count(*) AS c FROM b GROUP BY 1, 2),
 g AS (SELECT r.*, i::INT AS bin FROM r, range(1, 31) t(i) WHERE w > 0 OR i = 1)
 SELECT g.column_name, g.bin,
@@ -278,8 +279,8 @@ WITH a AS (SELECT SK_ID_CURR,
              CASE WHEN isnan(AMT_GOODS_PRICE) THEN NULL ELSE AMT_GOODS_PRICE END AS goods FROM application_train),
 q AS (SELECT quantile_cont(inc, [0.05, 0.95]) qi, quantile_cont(cred, [0.05, 0.95]) qc,
              quantile_cont(ann, [0.05, 0.95]) qa, quantile_cont(goods, [0.05, 0.95]) qg FROM a)
-SELECT SK_ID_CURR, least(greatest(inc, qi[1]), qi[2]) AS AMT_INCOME_TOTAL, least(greatest(cred, qc[1]), qc[2]) AS AMT_CREDIT,
-       least(greatest(ann, qa[1]), qa[2]) AS AMT_ANNUITY, least(greatest(goods, qg[1]), qg[2]) AS AMT_GOODS_PRICE
+SELECT SK_ID_CURR, CASE WHEN inc IS NOT NULL THEN least(greatest(inc, qi[1]), qi[2]) END AS AMT_INCOME_TOTAL, CASE WHEN cred IS NOT NULL THEN least(greatest(cred, qc[1]), qc[2]) END AS AMT_CREDIT,
+       CASE WHEN ann IS NOT NULL THEN least(greatest(ann, qa[1]), qa[2]) END AS AMT_ANNUITY, CASE WHEN goods IS NOT NULL THEN least(greatest(goods, qg[1]), qg[2]) END AS AMT_GOODS_PRICE
 FROM a, q"""
 
 SCORE_NORMALIZATION_SQL = """

@@ -75,6 +75,8 @@ def raw_table_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     table is written, so each table is scanned once.
     """
     out_dir = out_dir or work_path(spark, data_dir, "typed")
+    if read_raw(spark, data_dir, "application_train").isEmpty():
+        raise ValueError("the application table is empty")
     results = []
     for name in RAW_TABLES:
         raw = read_raw(spark, data_dir, name)
@@ -91,8 +93,6 @@ def raw_table_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
                                 F.coalesce(F.sum(null_cells), F.lit(0)).cast("bigint").alias("null_values"))
         observed.drop("__nan").write.mode("overwrite").parquet(f"{out_dir}/{name}")
         m = obs.get
-        if name == "application_train" and m["rows"] == 0:
-            raise ValueError("the application table is empty")
         results.append((name, int(m["rows"]), int(m["nan_values"]), int(m["null_values"])))
     return spark.createDataFrame(results, "table string, rows bigint, nan_values bigint, null_values bigint")
 

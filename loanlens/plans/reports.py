@@ -44,7 +44,7 @@ def eda_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
                        "column_name", ["n", "mean", "sd", "min", "q1", "median", "q3", "max"]))
     parts.append(_long(profiling.iqr_outlier_counts(spark, data_dir), "outliers", "application_train", "column_name",
                        ["low_fence", "high_fence", "outliers", "outlier_pct"]))
-    cats = profiling.category_profile(spark, data_dir).where(F.col("rank") <= 20)
+    cats = profiling.category_profile(spark, data_dir)
     parts.append(_long(cats.withColumn("item", F.concat_ws("=", "column_name", F.coalesce("level", F.lit("<missing>")))),
                        "category_levels", "table", "item", ["count", "share", "rank"]))
     rates = segments.default_rate_by_category(spark, data_dir).withColumn(

@@ -20,7 +20,7 @@ from loanlens.functions import DASHBOARD_BANDS, SERVICE_BANDS, pct_text, risk_ba
 from loanlens.operators import decide
 from loanlens.plans import features as feat
 from loanlens.plans import model as mdl
-from loanlens.session import ensure_checkpoint_dir, work_path
+from loanlens.session import ensure_checkpoint_dir, run_path, work_path
 from loanlens.sources.tables import HISTORY_TABLES, read_table
 
 log = logging.getLogger(__name__)
@@ -60,8 +60,8 @@ def batch_scoring_export(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = mdl.saved_model(spark, data_dir)
     app = read_table(spark, data_dir, "application_test")
     scored = score_applications(spark, bundle, app, feat.history_tables(spark, data_dir))
-    path = work_path(spark, data_dir, "scores", "batch")
-    scored.write.mode("overwrite").parquet(path)
+    path = run_path(spark, data_dir, "scores", "batch")
+    scored.write.parquet(path)
     scored = spark.read.parquet(path)
     write_exports(scored, work_path(spark, data_dir, "exports", "batch"))
     return scored
@@ -101,7 +101,7 @@ def upload_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     bundle = mdl.saved_model(spark, data_dir)
     app = read_table(spark, data_dir, "application_test")
     tables = {n: df for n in HISTORY_TABLES if (df := read_optional(spark, data_dir, n)) is not None}
-    return risk_report(spark, bundle, app, tables, work_path(spark, data_dir, "exports", "upload"))
+    return risk_report(spark, bundle, app, tables, run_path(spark, data_dir, "exports", "upload"))
 
 
 def parse_records(records: DataFrame, features: list[str], payload: str = "payload") -> DataFrame:
@@ -109,23 +109,28 @@ def parse_records(records: DataFrame, features: list[str], payload: str = "paylo
 
     status is 'malformed' when the payload is empty or not one JSON object,
     'bad_value' when a model feature holds text that is not a number
-    (true/false count as 1/0, JSON null as missing), otherwise 'ok'.
+    (JSON booleans count as 1/0, JSON null as missing), otherwise 'ok'.
     Absent features are 0 and extra keys are ignored.
     """
     known = F.array(*[F.lit(f) for f in features])
-    parsed = records.withColumn("_m", F.from_json(F.col(payload), T.MapType(T.StringType(), T.StringType())))
-    invalid = F.map_filter("_m", lambda k, v: F.array_contains(known, k) & v.isNotNull()
-                           & ~F.lower(F.trim(v)).isin("true", "false") & v.try_cast("double").isNull())
-    status = F.when(F.col("_m").isNull(), "malformed").when(F.size(invalid) > 0, "bad_value").otherwise("ok")
-    with_status = parsed.withColumn("status", status)
-    values = []
-    for f in features:
-        raw = F.col("_m").getItem(f)
-        lowered = F.lower(F.trim(raw))
-        num = F.when(lowered == "true", F.lit(1.0)).when(lowered == "false", F.lit(0.0)) \
-            .otherwise(raw.try_cast("double"))
-        values.append(F.coalesce(num, F.lit(0.0)).alias(f))
-    return with_status.select(*records.columns, "status", *values)
+    # A parser may stop after the first value.  Only one complete value parses both inside an array and inside an object.
+    parsed = records.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))).withColumn(
+        "_field", F.try_parse_json(F.concat(F.lit('{"x":'), F.col(payload), F.lit("}")))).withColumn(
+        "_m", F.when(F.col("_field").isNotNull(), F.try_variant_get("_list", "$[0]", "map<string,variant>")))
+    given = F.map_filter("_m", lambda k, v: F.array_contains(known, k) & (F.schema_of_variant(v) != "VOID"))
+    with_numbers = parsed.withColumn("_n", F.transform_values(given, lambda _, v: _number(v)))
+    bad = F.exists(F.map_values("_n"), lambda n: n.isNull() | (F.abs(n) == float("inf")))
+    status = F.when(F.col("_m").isNull(), "malformed").when(bad, "bad_value").otherwise("ok")
+    values = [F.coalesce(F.col("_n").getItem(f), F.lit(0.0)).alias(f) for f in features]
+    return with_numbers.withColumn("status", status).select(*records.columns, "status", *values)
+
+
+def _number(v):
+    """A JSON value as a double: numbers, booleans as 1 and 0, and texts that spell a plain decimal number."""
+    text = F.trim(F.try_variant_get(v, "$", "string"))
+    plain = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+    kind = F.schema_of_variant(v)
+    return F.when(kind == "BOOLEAN", F.try_variant_get(v, "$", "boolean").cast("double")).when(plain, text.try_cast("double"))
 
 
 def score_records(bundle: mdl.ModelBundle, records: DataFrame, bands=SERVICE_BANDS) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +58,11 @@ def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "loanlens", ARTEFACT_VERSION, data_tag(data_dir), *parts])
 
 
+def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """A new path at every call, so a result that was returned stays readable after the next run."""
+    return f"{work_path(spark, data_dir, *parts)}-{uuid.uuid4().hex}"
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -79,7 +79,7 @@ def request_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     bundle = mdl.saved_model(spark, data_dir)
     return run_request_scoring(spark, bundle, table_path(data_dir, "score_requests"),
-                               work_path(spark, data_dir, "stream", "requests"))
+                               work_path(spark, data_dir, "stream", "requests", bundle.pipeline.uid))
 
 
 SUMMARY_COLUMNS = ["channel", "requests", "ok", "malformed", "bad_value", "low", "medium", "high"]
@@ -116,4 +116,4 @@ def stream_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     bundle = mdl.saved_model(spark, data_dir)
     return run_channel_summary(spark, bundle, table_path(data_dir, "score_requests"),
-                               work_path(spark, data_dir, "stream", "channels"))
+                               work_path(spark, data_dir, "stream", "channels", bundle.pipeline.uid))

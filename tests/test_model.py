@@ -71,7 +71,7 @@ def test_importance_sums_to_one(spark, data_dir, trained):
 
 def test_attributions_add_up_to_the_log_odds(spark, data_dir, trained):
     _, bundle = trained
-    attr = explain.feature_attributions(spark, data_dir)
+    attr = explain.feature_attributions(spark, data_dir, "application_test")
     margin = model.saved_model(spark, data_dir).score(
         model.scoring_features(spark, data_dir, bundle.prep)).select("SK_ID_CURR", "margin")
     total = attr.groupBy("SK_ID_CURR").agg((F.first("base") + F.sum("contribution")).alias("s"))
