@@ -1,21 +1,22 @@
-"""Exact, linearly interpolated quantiles without one task per column.
+"""Exact quantiles and order statistics without one task per column.
 
 Spark's ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which for a large column is one task holding the whole
-column.  Here values are compacted to (value, count), put into buckets by an
-order-preserving key (the value's binary exponent and its top ten mantissa
-bits, so a bucket spans about 0.1% of relative range), and the bucket sizes
-(a small table) locate the buckets that hold the wanted ranks.  Only those
-few buckets are sorted.  The result equals ``percentile``: position
-p * (n - 1), interpolated between the neighbouring order statistics.
+column.  Here a first pass only counts values per bucket.  Buckets keep the
+order of values (binary exponent and top mantissa bits, so one spans less
+than 0.01% of relative range), and their sizes locate the few that hold the
+wanted ranks.  A second pass drops all other values before the shuffle and
+sorts what is left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MANTISSA_BUCKETS = 1024
+MANTISSA_BUCKETS = 1 << 14
 
 
 def order_bucket(v: Column) -> Column:
@@ -29,37 +30,47 @@ def order_bucket(v: Column) -> Column:
     return F.when(v == 0, F.lit(0)).otherwise(F.signum(v) * key).cast("long")
 
 
+def order_statistics(long: DataFrame, groups: list[str], ranks: Callable[[Column], Column],
+                     value: str = "v") -> DataFrame:
+    """``groups``, ``n``, ``found``: the non-NULL count of each group and a map from each wanted rank to its value.
+
+    ``ranks`` turns the count into an array of distinct ranks, 0 being the
+    smallest value.  Groups are meant to be columns or classes: the buckets to
+    look at, one per group and rank at most, are broadcast.  Groups without a
+    value are absent.
+    """
+    vals = long.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"), order_bucket(F.col(value)).alias("_b"))
+    sizes = vals.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    n = F.sum("_c").over(Window.partitionBy(*groups))
+    located = (sizes.select(*groups, "_b", "_c", (F.sum("_c").over(upto) - F.col("_c")).alias("_start"), n.alias("n"))
+               .withColumn("_ranks", F.filter(ranks(F.col("n")), lambda r: (r >= F.col("_start")) & (r < F.col("_start") + F.col("_c"))))
+               .where(F.size("_ranks") > 0).select(*groups, "_b", "_start", "n", "_ranks"))
+    near = vals.join(F.broadcast(located), [*groups, "_b"]).groupBy(*groups, "n", "_b", "_start", "_ranks", "_v").agg(
+        F.count(F.lit(1)).alias("_c"))
+    inside = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("_start") + F.sum("_c").over(inside)
+    picked = near.withColumn("_end", end).select(*groups, "n", "_v", F.explode(F.filter(
+        "_ranks", lambda r: (r >= F.col("_end") - F.col("_c")) & (r < F.col("_end")))).alias("_rank"))
+    return picked.groupBy(*groups, "n").agg(F.map_from_entries(F.collect_list(F.struct("_rank", "_v"))).alias("found"))
+
+
 def exact_quantiles(long: DataFrame, groups: list[str], probs: list[float], value: str = "v") -> DataFrame:
     """``groups`` + ``n`` + ``q`` (array of quantiles in the order of ``probs``)
-    over the non-NULL values of ``value`` per group; groups with no value are absent."""
-    vals = (long.where(F.col(value).isNotNull()).groupBy(*groups, F.col(value).alias("_v"))
-            .agg(F.count(F.lit(1)).alias("_c")).withColumn("_b", order_bucket(F.col("_v"))))
-    sizes = vals.groupBy(*groups, "_b").agg(F.sum("_c").alias("_bc"))
-    before = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = sizes.select(*groups, "_b", "_bc", F.coalesce(F.sum("_bc").over(before), F.lit(0)).alias("_start"),
-                         F.sum("_bc").over(Window.partitionBy(*groups)).alias("n"))
-    pos = F.col("_p") * (F.col("n") - 1)
-    ranks = (sizes.select(*groups, "n").distinct()
-             .select(*groups, "n", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_k", "_p"))
-             .select(*groups, "n", "_k", pos.alias("_pos"))
-             .select(*groups, "n", "_k", "_pos", F.explode(F.array(
-                 F.struct(F.lit(0).alias("_side"), F.floor("_pos").cast("long").alias("_r")),
-                 F.struct(F.lit(1).alias("_side"), F.ceil("_pos").cast("long").alias("_r")))).alias("t"))
-             .select(*groups, "n", "_k", "_pos", "t._side", "t._r"))
-    located = ranks.join(sizes.drop("n"), list(groups)).where(
-        (F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_start") + F.col("_bc")))
-    wanted = located.select(*groups, "_b", "_start").distinct()
-    inside = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    cand = vals.join(wanted, [*groups, "_b"]).select(
-        *groups, "_b", "_v", "_c", (F.col("_start") + F.coalesce(F.sum("_c").over(inside), F.lit(0))).alias("_lo"))
-    picked = located.join(cand, [*groups, "_b"]).where(
-        (F.col("_r") >= F.col("_lo")) & (F.col("_r") < F.col("_lo") + F.col("_c")))
-    per_k = picked.groupBy(*groups, "n", "_k", "_pos").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_low"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_high"))
-    lower, higher = F.floor("_pos"), F.ceil("_pos")
-    q = F.when(lower == higher, F.col("_low")).otherwise(
-        (higher - F.col("_pos")) * F.col("_low") + (F.col("_pos") - lower) * F.col("_high"))
-    return per_k.groupBy(*groups, "n").agg(
-        F.sort_array(F.collect_list(F.struct("_k", q.alias("q")))).alias("_qs")).select(
-        *groups, "n", F.col("_qs.q").alias("q"))
+    over the non-NULL values of ``value`` per group; groups with no value are absent.
+
+    The result equals ``percentile``: position p * (n - 1), interpolated
+    between the neighbouring order statistics.
+    """
+    def ends(n: Column, p: float) -> tuple[Column, Column, Column]:
+        at = F.lit(float(p)) * (n - 1)
+        return at, F.floor(at).cast("long"), F.ceil(at).cast("long")
+
+    found = order_statistics(long, groups, lambda n: F.array_distinct(F.array(
+        *[rank for p in probs for rank in ends(n, p)[1:]])), value)
+    quantiles = []
+    for p in probs:
+        at, low, high = ends(F.col("n"), p)
+        lower, higher = F.col("found")[low].cast("double"), F.col("found")[high].cast("double")
+        quantiles.append(F.when(low == high, lower).otherwise((high - at) * lower + (at - low) * higher))
+    return found.select(*groups, "n", F.array(*quantiles).alias("q"))

@@ -92,10 +92,14 @@ def age_years() -> F.Column:
     return -F.col("DAYS_BIRTH").cast("double") / F.lit(365.25)
 
 
-def rate_by_age_band(app: DataFrame) -> DataFrame:
+def age_band() -> F.Column:
     age = age_years()
-    band = (F.when(age < 30, "<30").when(age < 40, "30-39").when(age < 50, "40-49")
+    return (F.when(age < 30, "<30").when(age < 40, "30-39").when(age < 50, "40-49")
             .when(age < 60, "50-59").when(age >= 60, "60+"))
+
+
+def rate_by_age_band(app: DataFrame) -> DataFrame:
+    band = age_band()
     grouped = _labelled(app).where(band.isNotNull()).groupBy(band.alias("age_band")).agg(*_rate_columns())
     return _with_pct(grouped)
 
@@ -116,21 +120,25 @@ def rate_by_tenure_band(app: DataFrame) -> DataFrame:
     return _with_pct(grouped)
 
 
-def rate_by_income_quintile(app: DataFrame) -> DataFrame:
-    """Default rate by income quintile with exact interpolated edges.
+def with_income_quintile(app: DataFrame) -> DataFrame:
+    """``app`` plus ``quintile`` (1 to 5, NULL without income) with exact interpolated edges.
 
-    The edges are one global aggregate (four numbers); the applicants are
-    then grouped by quintile with a broadcast of that single row.
+    The edges are one global aggregate (four numbers), joined as a broadcast
+    of that single row.
     """
     income = F.col("AMT_INCOME_TOTAL")
-    rows = app.where(income.isNotNull())
-    long = rows.select(F.lit("income").alias("g"), income.alias("v"))
-    edges = exact_quantiles(long, ["g"], [0.2, 0.4, 0.6, 0.8]).select(F.col("q").alias("e"))
-    e = [F.col("e")[i] for i in range(4)]
+    edges = exact_quantiles(app.select(F.lit("income").alias("g"), income.alias("v")), ["g"], [0.2, 0.4, 0.6, 0.8])
+    e = [F.col("_edges")[i] for i in range(4)]
     quintile = (F.when(income <= e[0], 1).when(income <= e[1], 2).when(income <= e[2], 3)
-                .when(income <= e[3], 4).otherwise(5))
-    tagged = rows.crossJoin(F.broadcast(edges)).select(quintile.alias("quintile"), income.alias("income"),
-                                                       "TARGET")
+                .when(income <= e[3], 4).when(income.isNotNull(), 5))
+    return (app.join(F.broadcast(edges.select(F.col("q").alias("_edges"))), how="left")
+            .withColumn("quintile", quintile).drop("_edges"))
+
+
+def rate_by_income_quintile(app: DataFrame) -> DataFrame:
+    """Default rate by income quintile."""
+    tagged = with_income_quintile(app.where("AMT_INCOME_TOTAL is not null")).select(
+        "quintile", F.col("AMT_INCOME_TOTAL").alias("income"), "TARGET")
     return tagged.groupBy("quintile").agg(
         F.min("income").alias("lower"), F.max("income").alias("upper"),
         F.count("TARGET").alias("applicants"),

@@ -11,9 +11,8 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from loanlens.functions import DASHBOARD_BANDS, SERVICE_BANDS, pct_text, risk_band
@@ -104,6 +103,17 @@ def upload_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk_report(spark, bundle, app, tables, run_path(spark, data_dir, "exports", "upload"))
 
 
+def json_object(payload: Column) -> Column:
+    """The fields of a text that is one JSON object, as map<string,variant>; NULL for any other text.
+
+    A parser may stop after the first value.  Only one complete value parses
+    both inside an array and inside an object.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"x":'), payload, F.lit("}")))
+    return F.when(named.isNotNull(), F.try_variant_get(listed, "$[0]", "map<string,variant>"))
+
+
 def parse_records(records: DataFrame, features: list[str], payload: str = "payload") -> DataFrame:
     """Parse JSON feature records into the model's features plus a status.
 
@@ -113,10 +123,7 @@ def parse_records(records: DataFrame, features: list[str], payload: str = "paylo
     Absent features are 0 and extra keys are ignored.
     """
     known = F.array(*[F.lit(f) for f in features])
-    # A parser may stop after the first value.  Only one complete value parses both inside an array and inside an object.
-    parsed = records.withColumn("_list", F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit("]")))).withColumn(
-        "_field", F.try_parse_json(F.concat(F.lit('{"x":'), F.col(payload), F.lit("}")))).withColumn(
-        "_m", F.when(F.col("_field").isNotNull(), F.try_variant_get("_list", "$[0]", "map<string,variant>")))
+    parsed = records.withColumn("_m", json_object(F.col(payload)))
     given = F.map_filter("_m", lambda k, v: F.array_contains(known, k) & (F.schema_of_variant(v) != "VOID"))
     with_numbers = parsed.withColumn("_n", F.transform_values(given, lambda _, v: _number(v)))
     bad = F.exists(F.map_values("_n"), lambda n: n.isNull() | (F.abs(n) == float("inf")))
