@@ -177,3 +177,21 @@ def best_cost(curve: DataFrame, groups: list[str]) -> DataFrame:
     """The grid threshold of lowest cost per group; the lowest threshold wins ties."""
     best = F.min_by(F.struct("i", "threshold", "fn", "fp", "cost"), F.struct("cost", "i"))
     return curve.groupBy(*groups).agg(best.alias("b")).select(*groups, "b.*")
+
+
+def threshold_report(spark: SparkSession, scored: DataFrame, fn_cost: int = 5, fp_cost: int = 1,
+                     score: str = "probability", label: str = "TARGET") -> DataFrame:
+    """Confusion cells, precision, recall, F1 and cost at 0.5 and at the thresholds of best F1 and lowest cost."""
+    one = scored.select(F.lit(1).alias("g"), score, label)
+    f1 = best_f1(pr_curve(one, ["g"], score, label), ["g"]).first()
+    cost = best_cost(cost_curve(spark, one, ["g"], fn_cost, fp_cost, score, label), ["g"]).first()
+    rules = [("default", 0.5)] + [(name, best.threshold) for name, best in (("best_f1", f1), ("best_cost", cost)) if best]
+    each = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(float(t)).alias("threshold")) for r, t in rules]))
+    positive, y = F.col(score) >= F.col("at.threshold"), F.col(label)
+    cells = one.withColumn("at", each).groupBy("at.rule", "at.threshold").agg(
+        count_where(~positive & (y == 0)).alias("tn"), count_where(positive & (y == 0)).alias("fp"),
+        count_where(~positive & (y == 1)).alias("fn"), count_where(positive & (y == 1)).alias("tp"))
+    precision = F.coalesce(safe_div("tp", F.col("tp") + F.col("fp")), F.lit(0.0))
+    recall = F.coalesce(safe_div("tp", F.col("tp") + F.col("fn")), F.lit(0.0))
+    return cells.select("rule", "threshold", "tn", "fp", "fn", "tp", precision.alias("precision"), recall.alias("recall"),
+                        _f1(precision, recall).alias("f1"), (F.col("fn") * fn_cost + F.col("fp") * fp_cost).alias("cost"))

@@ -132,15 +132,20 @@ def model_dir(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, data_dir, "model")
 
 
+def joined_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled training applicants with their history, texts not yet encoded, written anew from the current tables."""
+    ensure_checkpoint_dir(spark)
+    app = read_table(spark, data_dir, "application_train").where(F.col("TARGET").isNotNull())
+    path = run_path(spark, data_dir, "features", "joined")
+    feat.build_joined(app, feat.history_tables(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_training_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, feat.FeaturePrep]:
     """Fit the preparation on labelled training applicants and write their feature
     rows (with TARGET) to the work folder; returns the written table."""
-    ensure_checkpoint_dir(spark)
-    app = read_table(spark, data_dir, "application_train").where(F.col("TARGET").isNotNull())
-    joined = feat.build_joined(app, feat.history_tables(spark, data_dir))
+    joined = joined_training_rows(spark, data_dir)
     path = run_path(spark, data_dir, "features", "train")
-    joined.write.parquet(path + "_joined")
-    joined = spark.read.parquet(path + "_joined")
     prep = feat.fit_prep(joined)
     feat.encode(joined, prep, keep_label=True).write.parquet(path)
     _write_text(spark, work_path(spark, data_dir, "features", "latest.json"),

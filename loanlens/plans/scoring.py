@@ -9,21 +9,18 @@ after the feature joins shuffles.
 from __future__ import annotations
 
 import datetime as dt
-import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from loanlens.functions import DASHBOARD_BANDS, SERVICE_BANDS, pct_text, risk_band
 from loanlens.operators import decide
 from loanlens.plans import features as feat
 from loanlens.plans import model as mdl
 from loanlens.session import ensure_checkpoint_dir, run_path, work_path
+from loanlens.sources.csv import read_upload
 from loanlens.sources.tables import HISTORY_TABLES, read_table
 
-log = logging.getLogger(__name__)
-
 
 def score_applications(spark: SparkSession, bundle: mdl.ModelBundle, app: DataFrame,
                        tables: dict[str, DataFrame]) -> DataFrame:
@@ -66,19 +63,6 @@ def batch_scoring_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
-def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """A history table if it exists and has rows; otherwise None, with a warning."""
-    try:
-        df = read_table(spark, data_dir, name)
-        if df.isEmpty():
-            log.warning("%s is empty and is skipped", name)
-            return None
-        return df
-    except AnalysisException:
-        log.warning("%s is absent and is skipped", name)
-        return None
-
-
 def risk_report(spark: SparkSession, bundle: mdl.ModelBundle, app: DataFrame, tables: dict[str, DataFrame],
                 out_dir: str) -> DataFrame:
     """Score an uploaded portfolio and return its seven summary metrics; the
@@ -93,13 +77,16 @@ def risk_report(spark: SparkSession, bundle: mdl.ModelBundle, app: DataFrame, ta
     return decide.summary_metrics(decide.risk_summary(scored, []))
 
 
-def upload_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dashboard batch over an uploaded folder: application_test is required,
-    each history table is optional."""
+def upload_risk_report(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Dashboard batch over an uploaded folder of CSV or Parquet files: application_test
+    is required, each history table is optional.  The model is the one saved for
+    ``model_dir``, by default the same folder."""
     ensure_checkpoint_dir(spark)
-    bundle = mdl.saved_model(spark, data_dir)
-    app = read_table(spark, data_dir, "application_test")
-    tables = {n: df for n in HISTORY_TABLES if (df := read_optional(spark, data_dir, n)) is not None}
+    bundle = mdl.saved_model(spark, model_dir or data_dir)
+    app = read_upload(spark, data_dir, "application_test")
+    if app is None:
+        raise ValueError("the application table is absent or empty")
+    tables = {n: df for n in HISTORY_TABLES if (df := read_upload(spark, data_dir, n)) is not None}
     return risk_report(spark, bundle, app, tables, run_path(spark, data_dir, "exports", "upload"))
 
 

@@ -3,7 +3,9 @@
 Columns are read as text and cast to the declared schema, so nothing is
 inferred.  Missing-value tokens (the usual spreadsheet and dataframe
 spellings) become NULL before the cast; 'XNA' is a real category and is
-kept.  A file that is not valid UTF-8 is read as Latin-1.
+kept.  A file that is not valid UTF-8 is read as Latin-1.  Quoted texts may
+hold line breaks, so one file is read by one task: deliver large tables as a
+folder of several files.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from loanlens.sources.tables import table_schema
+from loanlens.sources.tables import read_table, table_schema
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +40,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, renames: dict
     file are NULL, extra file columns are dropped."""
     renames = HEADER_REPAIRS if renames is None else renames
     raw = (spark.read.option("header", True).option("encoding", _encoding(spark, path))
-           .option("multiLine", False).csv(path))
+           .option("multiLine", True).option("escape", '"').csv(path))
     raw = raw.withColumnsRenamed({k: v for k, v in renames.items() if k in raw.columns})
     cols = []
     for f in schema.fields:
@@ -47,7 +49,9 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, renames: dict
             cols.append(F.lit(None).cast(f.dataType).alias(name))
             continue
         text = F.col(name)
-        cleaned = F.when(F.trim(text).isin(*na_tokens) | text.isNull(), F.lit(None)).otherwise(text)
+        cleaned = F.when(~text.isin(*na_tokens), text)
+        if isinstance(f.dataType, T.IntegralType):
+            cleaned = F.regexp_replace(F.trim(cleaned), r"\.0*$", "")  # whole numbers are often exported as 5.0
         cast = cleaned if isinstance(f.dataType, T.StringType) else F.trim(cleaned).try_cast(f.dataType)
         cols.append(cast.alias(name))
     return raw.select(*cols)
@@ -58,15 +62,17 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_csv(spark, path, table_schema(name))
 
 
-def read_optional_csv(spark: SparkSession, path: str, name: str) -> DataFrame | None:
-    """A lending table from CSV, or None (with a warning) when the file is
-    absent, empty or unreadable."""
-    try:
-        df = read_csv_table(spark, path, name)
-        if df.isEmpty():
-            log.warning("%s is empty and is skipped", path)
+def read_upload(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """An uploaded table, ``name``.csv or else ``name``.parquet; None (with a
+    warning) when it is absent or empty."""
+    for read in (lambda: read_csv_table(spark, f"{folder.rstrip('/')}/{name}.csv", name), lambda: read_table(spark, folder, name)):
+        try:
+            df = read()
+            if not df.isEmpty():
+                return df
+            log.warning("%s is empty and is skipped", name)
             return None
-        return df
-    except AnalysisException as err:
-        log.warning("%s is skipped: %s", path, err)
-        return None
+        except AnalysisException:
+            continue
+    log.warning("%s is absent and is skipped", name)
+    return None

@@ -11,7 +11,7 @@ def test_csv_round_trip_with_missing_tokens(spark, data_dir, tmp_path):
     # write the table back as delivered: key header misnamed, missing numbers as NA
     delivered = app.withColumnRenamed("SK_ID_CURR", "tSK_ID_CURR")
     delivered.select(*[F.coalesce(F.col(c).cast("string"), F.lit("NA")).alias(c) if dict(delivered.dtypes)[c] != "string"
-                       else F.col(c) for c in delivered.columns]).write.option("header", True) \
+                       else F.col(c) for c in delivered.columns]).write.option("header", True).option("escape", '"') \
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(out)
     back = csv.read_csv_table(spark, out, "application_test")
     assert back.columns == app.columns
@@ -30,11 +30,38 @@ def test_latin1_file_and_xna_kept(spark, tmp_path):
     assert dict(df.dtypes)["STATUS"] == "string"
 
 
-def test_optional_csv_absent_or_empty(spark, tmp_path):
-    assert csv.read_optional_csv(spark, str(tmp_path / "nope.csv"), "bureau") is None
-    empty = tmp_path / "empty.csv"
-    empty.write_text("SK_ID_CURR,SK_ID_BUREAU\n")
-    assert csv.read_optional_csv(spark, str(empty), "bureau") is None
+def test_upload_absent_or_empty(spark, tmp_path):
+    assert csv.read_upload(spark, str(tmp_path), "bureau") is None
+    (tmp_path / "bureau.csv").write_text("SK_ID_CURR,SK_ID_BUREAU\n")
+    assert csv.read_upload(spark, str(tmp_path), "bureau") is None
+    (tmp_path / "bureau_balance.csv").write_text("")
+    assert csv.read_upload(spark, str(tmp_path), "bureau_balance") is None
+
+
+def test_upload_falls_back_to_parquet(spark, data_dir):
+    assert csv.read_upload(spark, data_dir, "application_test").columns[0] == "SK_ID_CURR"
+
+
+def test_upload_report_by_hand(spark, tmp_path):
+    from loanlens.plans.uploads import ingest_csv
+
+    # made-up uploads with texts that are awkward in CSV
+    (tmp_path / "application_test.csv").write_text(
+        'tSK_ID_CURR,CODE_GENDER,AMT_CREDIT,DAYS_BIRTH\n1," NA ",0.0,-5.0\n2,"a ""b"",\n\\ c",-0.0,-6\n2,NA,n/a,-6\n3,XNA,0.1,\n')
+    (tmp_path / "bureau_balance.csv").write_bytes("SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n1,0,é\n".encode("latin-1"))
+    rows = {(r.table, r.column_name): (r.rows, r.missing, r.distinct_values) for r in ingest_csv(spark, str(tmp_path)).collect()}
+    app = {c: rows["application_test", c] for c in ("SK_ID_CURR", "CODE_GENDER", "AMT_CREDIT", "DAYS_BIRTH", "AMT_ANNUITY")}
+    assert app == {"SK_ID_CURR": (4, 0, 3), "CODE_GENDER": (4, 1, 3), "AMT_CREDIT": (4, 1, 2), "DAYS_BIRTH": (4, 1, 2),
+                   "AMT_ANNUITY": (4, 4, 0)}
+    assert {t for t, _ in rows} == {"application_test", "bureau_balance"}
+
+
+def test_upload_without_applications_fails(spark, tmp_path):
+    from loanlens.plans.uploads import ingest_csv
+
+    (tmp_path / "application_test.csv").write_text("tSK_ID_CURR\n")
+    with pytest.raises(ValueError):
+        ingest_csv(spark, str(tmp_path))
 
 
 def test_mixed_imputation_values(spark, data_dir, con):
