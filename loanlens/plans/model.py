@@ -35,6 +35,9 @@ log = logging.getLogger(__name__)
 # Class weight of defaulters, as tuned for the source portfolio.
 POSITIVE_WEIGHT = 7.7
 
+# Rows of a training set that one task handles.
+TASK_ROWS = 10_000
+
 DEFAULT_PARAMS = {
     "maxIter": 60,
     "stepSize": 0.05,
@@ -114,6 +117,11 @@ def booster(params: dict, n_rows: int) -> GBTClassifier:
         checkpointInterval=int(params.get("checkpointInterval", 10)))
 
 
+def in_tasks(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows`` in partitions of at least ``TASK_ROWS`` on average: a fit runs thousands of short jobs over them."""
+    return rows.coalesce(max(1, -(-n_rows // TASK_ROWS)))
+
+
 def fit_bundle(matrix: DataFrame, prep: feat.FeaturePrep, params: dict | None = None) -> ModelBundle:
     """Fit fills and boosted trees on a labelled feature matrix."""
     params = {**DEFAULT_PARAMS, **(params or {})}
@@ -124,7 +132,7 @@ def fit_bundle(matrix: DataFrame, prep: feat.FeaturePrep, params: dict | None =
         .withColumn("TARGET", F.col("TARGET").cast("double"))
     n = train.count()
     assembler = VectorAssembler(inputCols=prep.features, outputCol="features", handleInvalid="keep")
-    pipeline = Pipeline(stages=[assembler, booster(params, n)]).fit(train)
+    pipeline = Pipeline(stages=[assembler, booster(params, n)]).fit(in_tasks(train, n))
     return ModelBundle(prep=prep, fill=fill, pipeline=pipeline, params=params)
 
 
