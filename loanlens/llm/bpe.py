@@ -23,6 +23,17 @@ from loanlens.llm.lexicon import Lexicon, compile_words
 
 # How byte-level vocabularies cut text into words before merging.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+# Letters and numbers newer than Unicode 16.  Tokenizer libraries take them for symbols; the pattern above may know them.
+NEWER = regex.compile("["
+    "\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2\ua7f1\uab6c-\uab6d"
+    "\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb"
+    "\U00011de0-\U00011de9\U00011df1\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
+    "\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6"
+    "\U0001df1f-\U0001df24\U0001df2b-\U0001df81\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de"
+    "\U0001e6e0-\U0001e6e2\U0001e6e4-\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe-\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479\U0003d000-\U0003fc3f"
+    "]")
 # Words in the lexicon, and the share of a task's words that makes one frequent there.
 LEXICON_WORDS = 100_000
 FREQUENT_SHARE = 2e-6
@@ -33,6 +44,13 @@ LONG_WORD = 64
 NO_PAIR = np.int64(1) << 62
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text, which together make up the whole text."""
+    if text.isascii() or not NEWER.search(text):
+        return PATTERN.findall(text)
+    return [text[slice(*m.span())] for m in PATTERN.finditer(NEWER.sub("\u2022", text))]
+
+
 def _byte_characters() -> dict[str, int]:
     """The printable character by which vocabulary files write each byte."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -150,7 +168,7 @@ class Vocabulary:
 
     def encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of distinct chunks, joined, and the number of tokens of each."""
-        words = [[c] if c in self.special else PATTERN.findall(c) for c in chunks.to_pylist()]
+        words = [[c] if c in self.special else split_words(c) for c in chunks.to_pylist()]
         per_chunk = np.array([len(w) for w in words], np.int64)
         coded = pa.array([w for ws in words for w in ws], pa.string()).dictionary_encode()
         text, start, length = _slices(coded.dictionary)
@@ -191,7 +209,7 @@ def cut_chunks(text: str, special: re.Pattern) -> Iterator[list[str]]:
             stop = cut.start() if cut else end
             part = text[at:stop]
             plain = "\0" not in part and not _LOOSE_SPACE.search(part)
-            yield part.replace(" ", "\0 ").lstrip("\0").split("\0") if plain else PATTERN.findall(part)
+            yield part.replace(" ", "\0 ").lstrip("\0").split("\0") if plain else split_words(part)
             at = stop
         if mark:
             yield [mark[0]]

@@ -145,7 +145,9 @@ def test_tokens_equal_the_tokenizers_library(spark):
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rng = random.Random(3)
     texts = [None, "", " ", "a  b ", "\n\n a\t\tb", "it's '<|endoftext|> x<|endoftext|>", "a" * 500, "x" * 64 + "é" * 90, "\0 漢字 😀",
-             "".join(rng.choices("ab c\n.'1é-", k=4000)), prose(rng, 500)]
+             "".join(rng.choices("ab c\n.'1é-", k=4000)), prose(rng, 500),
+             # letters and numbers that only the newest Unicode tables know
+             "a\u0558b 1\U00011de01 \ua7cex \U0003d000é\u0558!"]
     for r in bpe.decode(bpe.encode(docs_frame(spark, texts))).collect():
         assert r.ids == library.encode(r.text or "", add_special_tokens=False).ids
         assert r.decoded == (r.text or "")
