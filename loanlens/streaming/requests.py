@@ -8,8 +8,8 @@ partition with overwrite, so a retried or restarted batch replaces its
 output instead of adding to it: a restart neither loses nor repeats a
 request.
 
-Deduplication keeps every request_id seen in state by default (exact).
-Given ``dedupe_horizon`` (for example "7 days"), state is bounded with a
+Deduplication keeps every request_id seen in state by default (exact); the
+state lives on the executors' disks, not in their memory.  Given ``dedupe_horizon`` (for example "7 days"), state is bounded with a
 watermark on ``received_at`` and re-deliveries later than that are no
 longer recognised.
 """
@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import functions as F
 
 from loanlens.functions import SERVICE_BANDS
@@ -27,6 +28,10 @@ from loanlens.plans import scoring
 from loanlens.session import ensure_checkpoint_dir, work_path
 from loanlens.sources.tables import table_path, table_schema
 
+# Files read in one micro-batch, so that a long backlog is worked off in steps.
+MAX_FILES_PER_TRIGGER = 1_000
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass",
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 SCORED_COLUMNS = ["request_id", "SK_ID_CURR", "received_at", "status", "probability", "probability_pct", "risk_band"]
 
 
@@ -37,24 +42,36 @@ def file_stream_path(path: str) -> str:
     return path[:-1] + f"[{path[-1]}]"
 
 
-def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None,
+def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
                    dedupe_horizon: str | None = None) -> DataFrame:
-    reader = spark.readStream.schema(table_schema("score_requests"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(file_stream_path(source))
+    stream = (spark.readStream.schema(table_schema("score_requests"))
+              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(file_stream_path(source)))
     if dedupe_horizon:
         return stream.withWatermark("received_at", dedupe_horizon).dropDuplicatesWithinWatermark(["request_id"])
     return stream.dropDuplicates(["request_id"])
 
 
+def start_available(spark: SparkSession, writer: DataStreamWriter, out_dir: str) -> StreamingQuery:
+    """Start a query over the input that is there now, with its state in RocksDB.
+
+    A query copies the session's settings when it starts, so the setting is put back at once.
+    """
+    name, provider = STATE_STORE
+    before = spark.conf.get(name)
+    spark.conf.set(name, provider)
+    try:
+        return writer.option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(name, before)
+
+
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
 def run_request_scoring(spark: SparkSession, bundle: mdl.ModelBundle, source: str, out_dir: str,
-                        max_files_per_trigger: int | None = None, dedupe_horizon: str | None = None) -> DataFrame:
+                        max_files_per_trigger: int = MAX_FILES_PER_TRIGGER, dedupe_horizon: str | None = None) -> DataFrame:
     """Score every new request once; quarantine malformed and bad-value requests
     with their reason.  Runs until the available input is processed."""
     scored = scoring.score_records(bundle, request_stream(spark, source, max_files_per_trigger, dedupe_horizon),
@@ -68,9 +85,7 @@ def run_request_scoring(spark: SparkSession, bundle: mdl.ModelBundle, source: st
             f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
 
-    query = (scored.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    start_available(spark, scored.writeStream.foreachBatch(sink), out_dir).awaitTermination()
     return spark.read.parquet(f"{out_dir}/scored").select(*SCORED_COLUMNS)
 
 
@@ -86,7 +101,7 @@ SUMMARY_COLUMNS = ["channel", "requests", "ok", "malformed", "bad_value", "low",
 
 
 def run_channel_summary(spark: SparkSession, bundle: mdl.ModelBundle, source: str, out_dir: str,
-                        max_files_per_trigger: int | None = None, dedupe_horizon: str | None = None) -> DataFrame:
+                        max_files_per_trigger: int = MAX_FILES_PER_TRIGGER, dedupe_horizon: str | None = None) -> DataFrame:
     """Running per-channel counts of distinct requests by status and service band.
 
     A streaming aggregation in complete mode: its state is one row per
@@ -106,9 +121,7 @@ def run_channel_summary(spark: SparkSession, bundle: mdl.ModelBundle, source: st
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.select(*SUMMARY_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/summary")
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(sink)
-             .option("checkpointLocation", f"{out_dir}/_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+    start_available(spark, counts.writeStream.outputMode("complete").foreachBatch(sink), out_dir).awaitTermination()
     return spark.read.parquet(f"{out_dir}/summary")
 
 
