@@ -131,8 +131,8 @@ class ItemIndex:
 
 
 def verified(item: Item, text: bytes) -> tuple[float, float] | None:
-    """Overlap of question and answer with a text of space-joined words, or None if it is too small."""
-    hits = [(shingle in text, answer) for shingle, answer in item.shingles()]
+    """Overlap of question and answer with a text of words between single spaces, or None if it is too small."""
+    hits = [(b" %b " % shingle in text, answer) for shingle, answer in item.shingles()]
     parts = [[hit for hit, answer in hits if answer == a] for a in (False, True)]
     question, answer = (float(np.mean(p)) if p else 1.0 for p in parts)
     enough = np.mean([hit for hit, _ in hits]) >= MIN_OVERLAP and min(question, answer) >= MIN_PART_OVERLAP
@@ -170,7 +170,7 @@ def _leaks_of(rows: DataFrame, texts: DataFrame) -> DataFrame:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 words = words_of(text.as_py())
                 found = index.candidates(words)
-                joined = b" ".join(words) if found else b""
+                joined = b" %b " % b" ".join(words) if found else b""
                 for n in sorted(found):
                     if overlap := verified(index.items[n], joined):
                         out.append((doc_id.as_py(), index.items[n].item_id, *overlap))

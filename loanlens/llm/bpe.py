@@ -18,7 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import map_batches, read, row_slices, ship_file
+from loanlens.llm.common import free_name, map_batches, read, row_slices, ship_file
 from loanlens.llm.lexicon import Lexicon, compile_words
 
 # How byte-level vocabularies cut text into words before merging.
@@ -344,7 +344,7 @@ def encode(docs: DataFrame, *, text_col: str = "text", name: str = "ids", vocabu
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], lists], [*batch.schema.names[:-1], name])
 
     columns = [c for c in docs.columns if c != name]
-    rows = docs.select(*columns, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    rows = docs.select(*columns, F.coalesce(F.col(text_col), F.lit("")).alias(free_name(docs, "_text")))
     return map_batches(rows, run, _fields(rows, f"`{name}` array<int>"))
 
 
@@ -372,7 +372,7 @@ def decode(tokens: DataFrame, *, ids_col: str = "ids", name: str = "decoded", vo
             out = [bytes(text[a:b]).decode("utf-8", "replace") for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(out, pa.string())], [*batch.schema.names[:-1], name])
 
-    rows = tokens.select(*[c for c in tokens.columns if c != name], F.col(ids_col).alias("_ids"))
+    rows = tokens.select(*[c for c in tokens.columns if c != name], F.col(ids_col).alias(free_name(tokens, "_ids")))
     return map_batches(rows, run, _fields(rows, f"`{name}` string"))
 
 

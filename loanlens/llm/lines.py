@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import LOWER, UPPER, read
+from loanlens.llm.common import LOWER, UPPER, free_name, read
 from loanlens.session import ensure_checkpoint_dir
 
 MIN_CHARS = 10
@@ -66,10 +66,11 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, *, id_col: str = "
     those two names.  A null or empty text is one empty line and comes back as
     an empty text.  Rows that repeat a doc_id are taken to be copies.
     """
+    owner, dropped = free_name(docs, "_lines_of"), free_name(docs, "_lines_gone")
     maps = line_keep_maps(spark, docs, id_col=id_col, text_col=text_col, min_chars=min_chars).select(
-        F.col("doc_id").alias("_lines_of"), F.col("dropped").alias("_lines_gone"))
-    joined = docs.join(maps, docs[id_col] == maps["_lines_of"], "left")
-    text, gone = F.coalesce(F.col(text_col), F.lit("")), F.col("_lines_gone")
+        F.col("doc_id").alias(owner), F.col("dropped").alias(dropped))
+    joined = docs.join(maps, docs[id_col] == maps[owner], "left")
+    text, gone = F.coalesce(F.col(text_col), F.lit("")), F.col(dropped)
     kept = F.filter(F.split(text, "\n"), lambda _, i: F.coalesce(
         F.getbit(F.try_element_at(gone, F.shiftright(i, 6)), i % 64), F.lit(0)) == 0)
     return joined.withColumns({
@@ -77,7 +78,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, *, id_col: str = "
         "n_lines": F.size(F.split(text, "\n")).cast("long"),
         "n_dropped": F.coalesce(F.aggregate(F.map_values(gone), F.lit(0), lambda n, w: n + F.bit_count(w)),
                                 F.lit(0)).cast("long"),
-    }).drop("_lines_of", "_lines_gone")
+    }).drop(owner, dropped)
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:

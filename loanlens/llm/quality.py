@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.common import held_out, map_batches, read, training_rows
+from loanlens.llm.common import free_name, held_out, map_batches, read, training_rows
 
 BUCKETS = 1 << 17
 DIMENSIONS = 8
@@ -156,7 +156,7 @@ def score(docs: DataFrame, model: SubwordModel, *, text_col: str = "text", name:
                                              [*batch.schema.names[:-1], name])
 
     columns = [c for c in docs.columns if c != name]
-    rows = docs.select(*columns, F.col(text_col).alias("_scored"))
+    rows = docs.select(*columns, F.col(text_col).alias(free_name(docs, "_scored")))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields[:-1])
     return map_batches(rows, run, f"{fields}, `{name}` double")
 
