@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import benchmark_leaks, bpe, lines, quality, simhash
-from loanlens.llm.common import read
+from loanlens.llm.common import free_name, read
 from loanlens.session import checkpoint_root
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     model = quality.train(docs, read(spark, data_dir, "labels"))
-    return quality.score(docs, model, name="_quality").where(F.col("_quality") >= quality.THRESHOLD).drop("_quality")
+    name = free_name(docs, "quality")
+    return quality.score(docs, model, name=name).where(F.col(name) >= quality.THRESHOLD).drop(name)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
