@@ -14,13 +14,16 @@ from loanlens.session import ensure_checkpoint_dir, ship_package
 MIN_COSINE = 0.93
 # Searched together: at most about this many vectors.  Built together: about this many.
 REGION_ROWS, SHARD_ROWS = 8_000, 1_000
-# Vectors belong to this many nearest shards, and to this many nearest regions if their label has several.
+# Vectors are indexed in this many nearest shards, and in this many nearest regions if their label has several.
 OVERLAP = 2
 # Neighbours kept by pruning, nearest vectors looked at for them, and how much nearer to a
 # neighbour than to the vector itself a candidate must be to be left out.
 DEGREE, NEAREST, SLACK = 16, 48, 1.2
 # Nodes a search keeps as its best so far; audited queries per region, and the recall they must show.
-BEAM, AUDIT_ROWS, MIN_RECALL = 24, 64, 0.98
+# Links must survive two steps, meeting in a region and being found there: 0.99 each makes 0.98.
+BEAM, AUDIT_ROWS, MIN_RECALL = 24, 64, 0.99
+# Vectors compared with their whole label to see how many regions a search must enter.
+LABEL_AUDIT_ROWS = 2_048
 # The search also follows nodes this much below the wanted cosine.
 RANGE_MARGIN = 0.15
 # Cluster centres are a sample of this many vectors.
@@ -145,7 +148,9 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, *, id_col: str = "vec_
     Every link reported has been verified in double precision.  A label with
     many vectors is split into overlapping regions, and a region that is still
     too large into pairs of parts, so no task holds more than about
-    ``region_rows`` nodes and as many queries.
+    ``region_rows`` nodes and as many queries.  Vectors also search regions
+    that they are not indexed in, as far out as a comparison of sampled vectors
+    with their whole label asks for.
     """
     ensure_checkpoint_dir(spark)
     ship_package(spark)
@@ -159,13 +164,18 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, *, id_col: str = "vec_
              .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).checkpoint())
     centres = [np.array(r.vector) for r in nodes.orderBy(F.xxhash64("node")).limit(MAX_CENTRES).select("vector").collect()]
     sizes = nodes.groupBy("label", F.size("vector").alias("length")).agg(F.count("*").alias("n"))
-    placed = _nearest(nodes.withColumn("length", F.size("vector")).join(sizes, ["label", "length"]), centres, region_rows, "regions")
+    sized = nodes.withColumn("length", F.size("vector")).join(sizes, ["label", "length"])
+    reach = _reach(sized, centres, region_rows, min_cosine)
+    placed = _nearest(sized, centres, region_rows, "regions", reach)
 
     keys = ["label", "length", "region", "part", "queries"]
-    crowd = placed.select("label", "length", F.explode("regions").alias("region")).groupBy("label", "length", "region").agg(
-        F.count("*").alias("n"), F.ceil(F.count("*") / (OVERLAP * region_rows)).cast("int").alias("parts"))
-    every = placed.withColumn("region", F.explode("regions")).drop("n").join(crowd, ["label", "length", "region"]).withColumn(
-        "own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    at_home, task_rows = F.col("rank") < OVERLAP, OVERLAP * region_rows
+    entered = placed.select("*", F.posexplode("regions").alias("rank", "region")).drop("n")
+    crowd = entered.groupBy("label", "length", "region").agg(
+        F.count_if(at_home).alias("n"), F.ceil(F.count_if(at_home) / task_rows).cast("int").alias("parts"),
+        F.ceil(F.count_if(~at_home) / task_rows).cast("int").alias("guest_parts")).where("n > 0")
+    entered = entered.join(crowd, ["label", "length", "region"])
+    every = entered.where(at_home).withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
     indexed = _nearest(every, centres, shard_rows, "shards")
     lists = (indexed.select("label", "length", "region", "own", "node", "vector", F.explode("shards").alias("shard"))
              .groupBy("label", "length", "region", "own", "shard")
@@ -173,16 +183,23 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, *, id_col: str = "vec_
     united = lists.groupBy("label", "length", "region", "own", "node").agg(
         F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"), F.max("medoid").alias("medoid"))
     graph = every.join(united, ["label", "length", "region", "own", "node"], "left")
-    # part i is searched by the queries of every part j
+    # part i is searched by the queries of every part j, and by the guests, whose parts are numbered after those
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    index_side = graph.select("*", other).select("*", F.col("own").alias("part"), F.col("other").alias("queries"), F.lit(True).alias("indexed"))
+    asking = F.explode(F.sequence(F.lit(0), F.col("parts") + F.col("guest_parts") - 1)).alias("other")
+    index_side = graph.select("*", asking).select("*", F.col("own").alias("part"), F.col("other").alias("queries"), F.lit(True).alias("indexed"))
     query_side = graph.select("*", other).where("other <> own").select(
         "*", F.col("other").alias("part"), F.col("own").alias("queries"), F.lit(False).alias("indexed"))
+    sides = index_side.union(query_side)
+    if reach:
+        guests = entered.where(~at_home).withColumn(
+            "own", (F.col("parts") + F.pmod(F.xxhash64("node"), F.col("guest_parts"))).cast("int"))
+        sides = sides.unionByName(guests.select("*", other).select(
+            "*", F.col("other").alias("part"), F.col("own").alias("queries"), F.lit(False).alias("indexed")), allowMissingColumns=True)
 
     def search(group: pd.DataFrame) -> pd.DataFrame:
         return _search(group, min_cosine)
 
-    found = index_side.union(query_side).groupBy(*keys).applyInPandas(search, "node long, n long, root long").checkpoint()
+    found = sides.groupBy(*keys).applyInPandas(search, "node long, n long, root long").checkpoint()
     components = connected_components(spark, found.select(F.col("node").alias("a"), F.col("root").alias("b")))
     linked = (nodes.join(found.groupBy("node").agg(F.sum("n").alias("n")), "node", "left")
               .join(components, "node", "left").select("label", "vector", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -192,9 +209,16 @@ def near_vectors(spark: SparkSession, vectors: DataFrame, *, id_col: str = "vec_
         (F.coalesce("component_id", "vec_id") == F.col("vec_id")).alias("kept"))
 
 
-def _nearest(rows: DataFrame, centres: list[np.ndarray], cell_rows: int, name: str) -> DataFrame:
-    """``rows`` with the numbers of the ``OVERLAP`` nearest of as many centres as n / ``cell_rows`` asks for."""
-    by_length = {len(c): unit_rows([x for x in centres if len(x) == len(c)]) for c in centres}
+def _centres_by_length(centres: list[np.ndarray]) -> dict[int, np.ndarray]:
+    return {len(c): unit_rows([x for x in centres if len(x) == len(c)]) for c in centres}
+
+
+def _nearest(rows: DataFrame, centres: list[np.ndarray], cell_rows: int, name: str, reach: float = 0.0) -> DataFrame:
+    """``rows`` with the numbers of the ``OVERLAP`` nearest of as many centres as n / ``cell_rows`` asks for.
+
+    Centres whose cosine is at most ``reach`` below that of the nearest follow them.
+    """
+    by_length = _centres_by_length(centres)
 
     @F.pandas_udf("array<int>")
     def nearest(vector: pd.Series, n: pd.Series) -> pd.Series:
@@ -204,12 +228,81 @@ def _nearest(rows: DataFrame, centres: list[np.ndarray], cell_rows: int, name: s
             if len(known) <= 1:
                 out.append([0])
             else:
-                out.append(np.argsort(-(known @ v) , kind="stable")[:OVERLAP].tolist())
+                cosine = known @ unit_rows([v])[0]
+                order = np.argsort(-cosine, kind="stable")
+                near = np.count_nonzero(cosine >= cosine[order[0]] - reach) if reach else 0
+                out.append(order[:max(OVERLAP, near)].tolist())
         return pd.Series(out)
 
     return rows.withColumn(name, nearest("vector", "n"))
 
 
+def _gaps(near_a: np.ndarray, near_b: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """The reach, in hundredths, at which row i of a and row j of b meet: one enters a region the other is indexed in.
+
+    Given are the cosines of all rows with all centres.
+    """
+    gaps = []
+    for mine, theirs, p, q in ((near_a, near_b, i, j), (near_b, near_a, j, i)):
+        best = -np.sort(-mine, axis=1)[:, :OVERLAP]
+        homes = np.argsort(-theirs, axis=1, kind="stable")[:, :OVERLAP]
+        at = mine[p[:, None], homes[q]].max(axis=1)
+        gaps.append(np.where(at >= best[p, -1], 0.0, best[p, 0] - at))
+    return np.ceil(100 * np.minimum(*gaps)).astype(int)
+
+
+def _reach(sized: DataFrame, centres: list[np.ndarray], region_rows: int, least: float) -> float:
+    """How far below the cosine of its nearest centre a vector must enter regions to meet what it is linked with.
+
+    Sampled vectors are compared with their whole label, and the reach is the
+    smallest, in hundredths, at which every sampled label shows the wanted
+    recall.  Links can be too rare for a sample, so each sampled vector also
+    counts one made partner at just the wanted cosine, in the direction of
+    another vector of its label.  Labels of few regions need no reach: any two
+    of their vectors have a region in common.
+    """
+    sample = (sized.where(F.col("n") > (2 * OVERLAP - 1) * region_rows).orderBy(F.xxhash64("node", F.lit("audit")), "node")
+              .limit(LABEL_AUDIT_ROWS).select("label", "length", "n", "node", "vector").toPandas())
+    if sample.empty:
+        return 0.0
+    by_length, asked, counts = _centres_by_length(centres), {}, []
+    for (label, length), rows in sample.groupby(["label", "length"]):
+        x, known = unit_rows(rows.vector), by_length.get(length, np.zeros((1, length)))[:-(-rows.n.iloc[0] // region_rows)]
+        asked[label, length] = x, rows.node.to_numpy(), known
+        aside = np.roll(x, 1, axis=0)
+        aside = aside - np.einsum("ij,ij->i", aside, x)[:, None] * x
+        size = np.linalg.norm(aside, axis=1)
+        some = size > 1e-6
+        made = least * x[some] + np.sqrt(max(0.0, 1 - least * least)) * aside[some] / size[some, None]
+        each = np.arange(len(made))
+        counts.append(pd.DataFrame({"label": label, "length": length, "pairs": 1,
+                                    "gap": _gaps(x[some] @ known.T, made @ known.T, each, each)}))
+
+    def compare(batches):
+        for batch in batches:
+            for key, rows in batch.groupby(["label", "length"]):
+                if key not in asked:
+                    continue
+                queries, node, known = asked[key]
+                for start in range(0, len(rows), 1_000):
+                    part = rows[start:start + 1_000]
+                    x = unit_rows(part.vector)
+                    i, j = np.nonzero((queries @ x.T >= least) & (node[:, None] != part.node.to_numpy()))
+                    if i.size:
+                        gap, pairs = np.unique(_gaps(queries @ known.T, x @ known.T, i, j), return_counts=True)
+                        yield pd.DataFrame({"label": key[0], "length": key[1], "gap": gap, "pairs": pairs})
+
+    real = (sized.where(F.col("n") > (2 * OVERLAP - 1) * region_rows).select("label", "length", "node", "vector")
+            .mapInPandas(compare, "label string, length int, gap int, pairs long")
+            .groupBy("label", "length", "gap").agg(F.sum("pairs").alias("pairs")))
+    counts.append(real.toPandas())
+    reach = 0.0
+    for _, rows in pd.concat(counts).groupby(["label", "length"]):
+        by_gap = rows.groupby("gap").pairs.sum().sort_index().cumsum()
+        reach = max(reach, by_gap.index[(by_gap >= MIN_RECALL * by_gap.iloc[-1]).argmax()] / 100)
+    return float(reach)
+
+
 def _build(group: pd.DataFrame) -> pd.DataFrame:
     """The pruned graph of one shard, with reverse edges, and its medoid."""
     x, node = unit_rows(group.vector), group.node.to_numpy()
@@ -229,6 +322,7 @@ def _search(group: pd.DataFrame, least: float) -> pd.DataFrame:
     group = group.sort_values("node")
     index = group[group.indexed]
     same = group.part.iloc[0] == group["queries"].iloc[0]
+    guests = group["queries"].iloc[0] >= group.parts.iloc[0]
     asked = index if same else group[~group.indexed]
     if not len(index) or not len(asked):
         return pd.DataFrame({"node": [], "n": [], "root": []}, dtype="int64")
@@ -241,12 +335,19 @@ def _search(group: pd.DataFrame, least: float) -> pd.DataFrame:
         linked |= linked.T
         np.fill_diagonal(linked, False)
     counted = linked
-    if max(map(len, group.regions)) > 1:  # a pair that shares several regions counts in the first
+    if max(map(len, group.regions)) > 1:  # a pair that meets in several regions counts in the first
         counted, region = linked.copy(), group.region.iloc[0]
-        theirs = [frozenset(r) for r in index.regions]
-        for i, mine in enumerate(map(frozenset, asked.regions)):
-            for j in np.flatnonzero(linked[i]):
-                counted[i, j] = min(mine & theirs[j]) == region
+        homes, entered = {}, {}
+        for j, regions in enumerate(index.regions):
+            for rank, r in enumerate(regions):
+                if r < region:
+                    entered.setdefault(r, np.zeros(len(index), bool))[j] = True
+                    if rank < OVERLAP:
+                        homes.setdefault(r, np.zeros(len(index), bool))[j] = True
+        for i, regions in enumerate(asked.regions):
+            for rank, r in enumerate(regions):
+                if r in (met := entered if rank < OVERLAP else homes):
+                    counted[i] &= ~met[r]
     ends = np.concatenate([query, node])
     order, label = np.unique(ends, return_inverse=True)
     root = np.arange(len(order))
@@ -255,8 +356,10 @@ def _search(group: pd.DataFrame, least: float) -> pd.DataFrame:
         joined = np.unique(np.append(root[b[linked[i]]], root[a[i]]))
         if len(joined) > 1:
             root[np.isin(root, joined)] = joined[0]
+    # guests are searched for by nobody here, so their links count for both ends
+    back = [pd.DataFrame({"node": node, "n": asked.copies.to_numpy() @ counted, "root": node})] if guests else []
     return pd.concat([
-        pd.DataFrame({"node": query, "n": counted @ index.copies.to_numpy(), "root": query}),
+        *back, pd.DataFrame({"node": query, "n": counted @ index.copies.to_numpy(), "root": query}),
         pd.DataFrame({"node": order, "n": 0, "root": order[root]})[root != np.arange(len(order))]])
 
 

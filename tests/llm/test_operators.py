@@ -188,3 +188,15 @@ def test_vectors_match_brute_force(spark, region_rows):
     assert (found <= true).all() and found.sum() >= 0.95 * true.sum()
     assert all((got[i].n_links, got[i].component_id) == (0, i) for i in range(900, 905))
     assert [(got[i].n_links, got[i].component_id, got[i].kept) for i in (905, 906)] == [(1, 905, True), (1, 905, False)]
+
+
+def test_vectors_meet_across_many_regions(spark):
+    """Pairs at just over the least cosine, in one label of 100 regions."""
+    rng = np.random.default_rng(5)
+    x = vectors.unit_rows(rng.normal(size=(1_500, 64)))
+    aside = rng.normal(size=x.shape)
+    aside = vectors.unit_rows(aside - (aside * x).sum(1)[:, None] * x)
+    rows = [(i, v.tolist(), "a") for i, v in enumerate(np.concatenate([x, 0.935 * x + np.sqrt(1 - 0.935 ** 2) * aside]))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string")
+    links = [r.n_links for r in vectors.near_vectors(spark, frame, region_rows=30, shard_rows=30).collect()]
+    assert max(links) == 1 and sum(links) >= 0.98 * len(rows)
