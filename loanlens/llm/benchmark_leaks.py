@@ -55,13 +55,21 @@ def make_item(item_id: int, text: str) -> Item:
     return Item(item_id, words_of(text), len(words_of(text[:cut])))
 
 
+def _spans(start: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Positions of all entries of these rows, row i having those from start[i] to start[i + 1]."""
+    size = start[rows + 1] - start[rows]
+    ends = np.cumsum(size)
+    return np.repeat(start[rows] - ends + size, size) + np.arange(size.sum())
+
+
 class ItemIndex:
     """A BM25 inverted index of test items with block maxima; its terms are pairs of adjacent words.
 
     Single words of an item are common in ordinary text, pairs are not.  An
     item's weights are divided by its own best score, so every item has the
     same threshold.  ``best`` bounds a term's weight anywhere, ``block_best``
-    within each block of items.
+    within each block of items that has the term, so the index grows with the
+    text of the items.
     """
 
     def __init__(self, items: list[Item]):
@@ -83,9 +91,10 @@ class ItemIndex:
         self.item = np.array([n for r in rows.values() for n, _ in r], np.int64)
         self.weight = np.array([x for r in rows.values() for _, x in r])
         self.best = np.array([max(x for _, x in r) for r in rows.values()])
-        self.block_best = np.zeros((len(rows), len(items) // BLOCK_ITEMS + 1), np.float32)
-        np.maximum.at(self.block_best, (np.repeat(np.arange(len(rows)), np.diff(self.start)), self.item // BLOCK_ITEMS),
-                      self.weight)
+        term, block = np.repeat(np.arange(len(rows)), np.diff(self.start)), self.item // BLOCK_ITEMS
+        first = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(block, prepend=-1))  # items of a term are in order
+        self.block, self.block_start = block[first], np.searchsorted(term[first], np.arange(len(rows) + 1))
+        self.block_best = np.maximum.reduceat(self.weight, first) if first.size else self.weight
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         """Word numbers; words that no item has share the highest number."""
@@ -99,10 +108,11 @@ class ItemIndex:
 
     def retrieve(self, terms: np.ndarray) -> np.ndarray:
         """Numbers of all items that a passage with these distinct terms scores at least ``MIN_SCORE`` for."""
-        blocks = self.block_best[terms].sum(0) >= MIN_SCORE - 1e-4
+        at = _spans(self.block_start, terms)
+        blocks = np.bincount(self.block[at], self.block_best[at], len(self.items) // BLOCK_ITEMS + 1) >= MIN_SCORE - 1e-9
         if not blocks.any():
             return np.zeros(0, np.int64)
-        at = np.concatenate([np.arange(self.start[t], self.start[t + 1]) for t in terms])
+        at = _spans(self.start, terms)
         at = at[blocks[self.item[at] // BLOCK_ITEMS]]
         return np.flatnonzero(np.bincount(self.item[at], self.weight[at], len(self.items)) >= MIN_SCORE - 1e-9)
 

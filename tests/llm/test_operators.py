@@ -140,6 +140,18 @@ def test_benchmark_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(0, 0), (1, 3)}
 
 
+def test_item_index_grows_with_the_text_of_the_items():
+    rng = random.Random(4)
+
+    def size(n):
+        items = [benchmark_leaks.make_item(i, " ".join(f"w{rng.randrange(3_000)}" for _ in range(30))) for i in range(n)]
+        index = benchmark_leaks.ItemIndex(items)
+        assert all(n in index.candidates(item.words) for n, item in enumerate(index.items[:50]))
+        return sum(a.nbytes for a in vars(index).values() if isinstance(a, np.ndarray))
+
+    assert size(4_000) < 5 * size(1_000)
+
+
 def test_tokens_equal_the_tokenizers_library(spark):
     tokenizers = pytest.importorskip("tokenizers")
     library = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
