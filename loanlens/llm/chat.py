@@ -37,16 +37,17 @@ class Layout:
         return frozenset(f"{self.each}[].{p}" if self.each else p for p in inner)
 
 
+# Where a record fits several equally well, the first counts: whole conversations, then pairs, then single messages.
 LAYOUTS = (
-    Layout((("@role", "text"),)),
-    Layout((("@role", "content"),)),
     Layout((("@role", "content"),), each="messages"),
     Layout((("@from", "value"),), each="conversations"),
+    Layout((("system", "instruction"), ("user", "input"), ("assistant", "output")), optional=("input",)),
+    Layout((("user", "instruction"), ("assistant", "output"))),
     Layout((("user", "prompt"), ("assistant", "completion"))),
     Layout((("user", "prompt"), ("assistant", "response"))),
     Layout((("user", "question"), ("assistant", "answer"))),
-    Layout((("user", "instruction"), ("assistant", "output"))),
-    Layout((("system", "instruction"), ("user", "input"), ("assistant", "output")), optional=("input",)),
+    Layout((("@role", "text"),)),
+    Layout((("@role", "content"),)),
 )
 # What ``from`` fields call the roles.
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
@@ -56,29 +57,52 @@ def fingerprint(paths) -> int:
     return xxhash.xxh64_intdigest("\n".join(sorted(paths)))
 
 
-BY_FINGERPRINT = {fingerprint(layout.paths()): layout for layout in LAYOUTS}
-KNOWN_PATHS = frozenset().union(*(layout.paths() for layout in LAYOUTS))
+KNOWN_PATHS = frozenset().union(*(layout.paths() | {layout.each} for layout in LAYOUTS))
+# How much a field holds.
+NULL, EMPTY, FILLED = range(3)
+# Layouts chosen so far, by the fingerprint of a record's known fields and how much they hold.
+BY_FINGERPRINT: dict[int, Layout | None] = {}
+
 
+def field_paths(value, prefix: str = "") -> dict[str, int]:
+    """Paths of all leaves of a nested record, with the most that each holds; array elements share the path ``name[]``."""
+    if not value or not isinstance(value, (dict, list)):
+        return {prefix: NULL if value is None else EMPTY if value in ("", [], {}) else FILLED}
+    inner = ([(f"{prefix}.{k}" if prefix else k, v) for k, v in value.items()] if isinstance(value, dict)
+             else [(f"{prefix}[]", v) for v in value])
+    paths: dict[str, int] = {}
+    for name, v in inner:
+        for path, held in field_paths(v, name).items():
+            paths[path] = max(held, paths.get(path, NULL))
+    return paths
 
-def field_paths(value, prefix: str = "") -> set[str]:
-    """Paths of all leaves of a nested record; array elements share the path ``name[]``."""
-    if isinstance(value, dict):
-        return set().union(*(field_paths(v, f"{prefix}.{k}" if prefix else k) for k, v in value.items()))
-    if isinstance(value, list):
-        return set().union(*(field_paths(v, f"{prefix}[]") for v in value))
-    return {prefix}
+
+def best_layout(held: dict[str, int]) -> Layout | None:
+    """The layout whose fields are all there: one that holds text before others, then the one with the fewest nulls.
+
+    One whose fields are all null fits only if the record has no fields of other layouts.
+    """
+    fits = [layout for layout in LAYOUTS if layout.paths() <= held.keys()
+            and (layout.paths() == held.keys() or any(held[p] != NULL for p in layout.paths()))]
+    return max(fits, default=None, key=lambda layout: (
+        any(held[p] == FILLED for p in layout.paths()), -sum(held[p] == NULL for p in layout.paths())))
 
 
 def turns_of(record: dict) -> list[tuple[str, str]]:
     """Canonical (role, text) turns of a record; none if no layout fits.
 
-    Fields that no layout names don't count.  Null texts are empty.
+    Fields that no layout names don't count, nor do fields of other layouts
+    that are null, as in a table of several layouts.  Null texts are empty.
     """
-    layout = BY_FINGERPRINT.get(fingerprint(field_paths(record) & KNOWN_PATHS))
+    held = {path: n for path, n in field_paths(record).items() if path in KNOWN_PATHS}
+    key = fingerprint(f"{path} {n}" for path, n in held.items())
+    if key not in BY_FINGERPRINT:
+        BY_FINGERPRINT[key] = best_layout(held)
+    layout = BY_FINGERPRINT[key]
     if layout is None:
         return []
     turns = []
-    for item in record[layout.each] if layout.each else [record]:
+    for item in filter(None, record[layout.each]) if layout.each else [record]:
         for role, path in layout.turns:
             text = item.get(path)
             if text or path not in layout.optional:
@@ -116,11 +140,12 @@ def format_turns(records: DataFrame, *, id_col: str = "conv_id", order_col: str
     """Rendered turns: conv_id, turn, part, segment, loss_start, loss_end.
 
     Each row of ``records`` is a message, a prompt pair, an instruction or a
-    whole conversation; a fingerprint of its nested field names selects the
-    mapping to turns.  A conversation is its segments joined in the order of
+    whole conversation; a fingerprint of its nested fields selects the mapping
+    to turns, so one table may hold several layouts side by side.  A conversation is its segments joined in the order of
     turn and part (null turns first); loss spans are code points within the segment.  Rows
     are rendered where they lie, so a very long conversation is spread over
-    tasks.  Rows of unknown layout give no turns.
+    tasks.  A row without turns, because no layout fits or its conversation is
+    empty, gives one row with null part, segment and loss span.
     """
     body = F.to_json(F.struct(*[c for c in records.columns if c not in (id_col, order_col)]), {"ignoreNullFields": "false"})
     rows = records.select(F.col(id_col).cast("long").alias("conv_id"), F.col(order_col).cast("long").alias("turn"),
@@ -130,8 +155,10 @@ def format_turns(records: DataFrame, *, id_col: str = "conv_id", order_col: str
         names = ["conv_id", "turn", "part", "segment", "loss_start", "loss_end"]
         types = [pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.int32(), pa.int32()]
         for batch in batches:
-            out = [(conv, turn, part, *render(*said)) for conv, turn, record in zip(*(c.to_pylist() for c in batch.columns))
-                   for part, said in enumerate(turns_of(json.loads(record)))]
+            out = []
+            for conv, turn, record in zip(*(c.to_pylist() for c in batch.columns)):
+                turns = turns_of(json.loads(record))
+                out += [(conv, turn, part, *render(*said)) for part, said in enumerate(turns)] or [(conv, turn, *[None] * 4)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 6, types)], names)
 
     return map_batches(rows, run, "conv_id long, turn long, part int, segment string, loss_start int, loss_end int")
@@ -142,7 +169,7 @@ def read_back(segments: DataFrame) -> DataFrame:
 
     conv_id, n_turns, turns_sha256 (role, newline, text, newline per turn),
     loss_chars and loss_sha256 (all text under the loss mask, unescaped),
-    formatted_chars.  Sorted segments stream through, so memory doesn't grow
+    formatted_chars.  Null segments count as no turn.  Sorted segments stream through, so memory doesn't grow
     with the length of a conversation.
     """
     names = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
@@ -157,6 +184,8 @@ def read_back(segments: DataFrame) -> DataFrame:
                     if began:
                         done.append(now)
                     now, began = [conv, 0, hashlib.sha256(), 0, hashlib.sha256(), 0], True
+                if segment is None:
+                    continue
                 role, text = parse(segment)
                 learned = unescape(segment[start:end])
                 now[1] += 1

@@ -183,6 +183,25 @@ def test_chat_layouts_and_round_trip(spark):
     assert got[2].loss_chars == 0
 
 
+def test_chat_layouts_side_by_side(spark):
+    # made-up turns
+    rows = [(1, "p", "c", None, None, None, None), (2, None, None, [("user", "q"), ("assistant", "a")], None, None, None),
+            (3, None, None, None, "q", "a", None), (4, "q", None, [("user", "q"), ("assistant", "a")], None, None, "note"),
+            (5, None, None, [], None, None, "note"), (6, "", "", None, "q", "a", None), (7, "p", None, None, None, None, None)]
+    frame = spark.createDataFrame(rows, "conv_id long, prompt string, completion string, messages array<struct<role string, content string>>, "
+                                        "question string, answer string, text string").selectExpr("*", "0 AS turn")
+    segments = chat.format_turns(frame)
+    got = {}
+    for r in segments.orderBy("conv_id", "part").collect():
+        got.setdefault(r.conv_id, []).append(r.segment and chat.parse(r.segment))
+    asked = [("user", "q"), ("assistant", "a")]
+    assert got == {1: [("user", "p"), ("assistant", "c")], 2: asked, 3: asked, 4: asked, 5: [None], 6: asked,
+                   7: [("user", "p"), ("assistant", "")]}
+    assert {r.conv_id: r.n_turns for r in chat.read_back(segments).collect()} == {1: 2, 2: 2, 3: 2, 4: 2, 5: 0, 6: 2, 7: 2}
+    assert chat.turns_of({"instruction": "i", "input": "x", "output": "o", "text": "i x o"}) == \
+        [("system", "i"), ("user", "x"), ("assistant", "o")]
+
+
 @pytest.mark.parametrize("region_rows", [8000, 60])
 def test_vectors_match_brute_force(spark, region_rows):
     rng = np.random.default_rng(6)
