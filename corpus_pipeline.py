@@ -1,7 +1,10 @@
 """From raw documents to training tokens: filter, de-duplicate, decontaminate, encode.
 
 Each stage takes (spark, docs, data_dir) and returns the documents that stay,
-with the columns it was given; the last returns token ids instead.
+with the columns it was given; the last returns token ids instead.  Documents
+may lack a doc_id or share one: stages that drop documents number the rows.
+For that, ``docs`` must give its rows in the same order each time, as written
+tables do.
 """
 
 from __future__ import annotations
@@ -16,6 +19,12 @@ from loanlens.llm.common import free_name, read
 from loanlens.session import checkpoint_root
 
 
+def number_rows(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for each row, and the name of that column."""
+    key = free_name(docs, "row_key")
+    return docs.withColumn(key, F.monotonically_increasing_id()), key
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier doesn't reject."""
     model = quality.train(docs, read(spark, data_dir, "labels"))
@@ -30,15 +39,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-copies."""
-    first = simhash.near_copies(spark, docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """One document of each group of near-copies: that with the smallest id, or one without an id if none has any."""
+    rows, key = number_rows(docs)
+    groups = simhash.near_copies(spark, rows, id_col=key).select(F.col("doc_id").alias(key), "component_id")
+    first = (groups.join(rows.select(key, "doc_id"), key).groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)).alias("first"))
+             .select(F.col("first").getField(key).alias(key)))
+    return rows.join(first, key, "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = benchmark_leaks.find_leaks(docs, read(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows, key = number_rows(docs)
+    leaks = benchmark_leaks.find_leaks(rows, read(spark, data_dir, "benchmark"), id_col=key)
+    return rows.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
