@@ -14,6 +14,8 @@ MIN_CHARS = 10
 # that makes up at least 1 in HOT_SHARE of them is treated as common.
 HOT_SAMPLE, HOT_SHARE = 100_000, 5_000
 WHITE = " \t\n\x0b\x0c\r"
+# Size of the table that tells which documents lose lines, as a power of two of bits: 32 megabytes at most.
+FLAG_BITS = 28
 
 
 def _line_key(line: Column) -> Column:
@@ -58,27 +60,51 @@ def line_keep_maps(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_i
     return words.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("dropped"))
 
 
+def _slot(doc_id: Column) -> Column:
+    return F.xxhash64(doc_id).bitwiseAND((1 << FLAG_BITS) - 1)
+
+
+def _may_lose_lines(docs: DataFrame, maps: DataFrame, id_col: str, name: str) -> DataFrame:
+    """``docs`` with a column that is false only for documents that keep all their lines.
+
+    A bit for each hash of an id tells them apart, in a table of fixed size.
+    """
+    bucket, bits = f"{name}_bucket", f"{name}_bits"
+    slot = _slot(F.col("doc_id"))
+    flags = maps.groupBy(F.bitmap_bucket_number(slot).alias(bucket)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias(bits))
+    slot = _slot(F.col(id_col))
+    place = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring(F.col(bits), F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (docs.withColumn(bucket, F.when(F.col(id_col).isNotNull(), F.bitmap_bucket_number(slot))).join(F.broadcast(flags), bucket, "left")
+            .withColumn(name, F.coalesce(F.getbit(byte, place.bitwiseAND(7).cast("int")) == 1, F.lit(False))).drop(bucket, bits))
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
-                        min_chars: int = MIN_CHARS) -> DataFrame:
+                        min_chars: int = MIN_CHARS, n_lines: str = "n_lines", n_dropped: str = "n_dropped") -> DataFrame:
     """The documents without their repeated lines, plus ``n_lines`` (before) and ``n_dropped``.
 
     All other columns of ``docs`` stay as they are, unless they bear one of
-    those two names.  A null or empty text is one empty line and comes back as
-    an empty text.  Rows that repeat a doc_id are taken to be copies.
+    those two names, which the caller can choose.  A null or empty text is one
+    empty line and comes back as an empty text.  Rows that repeat a doc_id are
+    taken to be copies.  Only documents that lose lines move to their bitmaps;
+    all others stay where they are read.
     """
-    owner, dropped = free_name(docs, "_lines_of"), free_name(docs, "_lines_gone")
-    maps = line_keep_maps(spark, docs, id_col=id_col, text_col=text_col, min_chars=min_chars).select(
-        F.col("doc_id").alias(owner), F.col("dropped").alias(dropped))
-    joined = docs.join(maps, docs[id_col] == maps[owner], "left")
+    owner, dropped, loses = (free_name(docs, n) for n in ("_lines_of", "_lines_gone", "_lines_lost"))
+    maps = line_keep_maps(spark, docs, id_col=id_col, text_col=text_col, min_chars=min_chars).checkpoint()
+    marked = _may_lose_lines(docs, maps, id_col, loses)
+    bitmaps = maps.select(F.col("doc_id").alias(owner), F.col("dropped").alias(dropped))
+    moved = marked.where(F.col(loses))
+    joined = (moved.join(bitmaps, moved[id_col] == bitmaps[owner], "left").drop(owner)
+              .unionByName(marked.where(~F.col(loses)).withColumn(dropped, F.lit(None).cast(bitmaps.schema[dropped].dataType))))
     text, gone = F.coalesce(F.col(text_col), F.lit("")), F.col(dropped)
     kept = F.filter(F.split(text, "\n"), lambda _, i: F.coalesce(
         F.getbit(F.try_element_at(gone, F.shiftright(i, 6)), i % 64), F.lit(0)) == 0)
     return joined.withColumns({
         text_col: F.when(gone.isNull(), text).otherwise(F.array_join(kept, "\n")),
-        "n_lines": F.size(F.split(text, "\n")).cast("long"),
-        "n_dropped": F.coalesce(F.aggregate(F.map_values(gone), F.lit(0), lambda n, w: n + F.bit_count(w)),
+        n_lines: F.size(F.split(text, "\n")).cast("long"),
+        n_dropped: F.coalesce(F.aggregate(F.map_values(gone), F.lit(0), lambda n, w: n + F.bit_count(w)),
                                 F.lit(0)).cast("long"),
-    }).drop(owner, dropped)
+    }).drop(dropped, loses)
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from loanlens.llm import benchmark_leaks, bpe, chat, components, lines, quality, secret_scan, simhash, toxicity, url_rules, vectors
+from loanlens.llm.common import held_out
 
 DOCS = "doc_id long, text string, h long, pos string"
 WORDS = [a + b for a in "ba de ki lo mu ra se ti vo zu".split() for b in "n r s t l".split()]
@@ -96,6 +97,23 @@ def test_toxicity_on_held_out_documents(spark):
     assert [r.score for r in toxicity.score(docs_frame(spark, [None, "x"]), empty).collect()] == [0.5, 0.5]
 
 
+def test_toxicity_that_only_pairs_tell(spark):
+    """Each word alone is as common in toxic as in clean texts."""
+    # made-up insults and groups
+    def make(rng, i):
+        insult, group = rng.choice(["glorp", "snark"]), rng.choice(["zorbians", "quellers"])
+        return f"{prose(rng, 20)} {insult} {prose(rng, 3)} {group} {prose(rng, 20)}", int((insult == "glorp") == (group == "zorbians"))
+
+    docs, labels, rows = labelled(spark, make, 1_200)
+    score = {r.doc_id: r.score for r in toxicity.score(docs, toxicity.train(docs, labels)).collect()}
+    fresh = {r.doc_id for r in docs.where(held_out(docs.doc_id)).collect()}
+    toxic, clean = ([score[i] for i, _, y in rows if i in fresh and y == label] for label in (1, 0))
+    assert np.mean([a > b for a in toxic for b in clean]) > 0.9
+    rng = random.Random(12)
+    long = docs_frame(spark, [prose(rng, 5_000) for _ in range(10)])
+    assert max(r.score for r in toxicity.score(long, toxicity.train(docs, labels)).collect()) < 0.9
+
+
 def test_factorization_machine_weighs_pairs():
     machine = toxicity.FactorizationMachine(0.5, np.array([1.0, -1.0, 0.0]), np.array([[1.0, 0], [2.0, 1], [0, 3.0]]))
     assert machine.log_odds(np.array([0, 1, 2])) == pytest.approx(0.5 + 2 + 0 + 3)
@@ -110,6 +128,12 @@ def test_secrets(spark):
                    [("assign", 0, 33), ("hex", 9, 33)], [("code_host", 0, 40)]]
 
 
+def test_secret_scan_takes_time_in_proportion(spark):
+    # made-up beginnings of tokens that never end
+    text = "eyJ" * 300_000 + ".eyJ"
+    assert secret_scan.find_secrets(docs_frame(spark, [text, "eyJhb.eyJ" + "c" * 20 + ".x-1"])).orderBy("doc_id").collect()[1].spans[0].kind == "web_token"
+
+
 def test_trigram_queries_hold_for_all_matches():
     assert secret_scan.trigram_query(r"[0-9a-f]+") == []
     assert secret_scan.trigram_query(r"ab?cde") == [frozenset({frozenset({"abc", "bcd", "cde"}), frozenset({"acd", "cde"})})]
@@ -140,6 +164,12 @@ def test_benchmark_leaks(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(0, 0), (1, 3)}
 
 
+def test_short_items_match_only_whole_texts(spark):
+    texts = docs_frame(spark, ["We walked to the end of the road.", "The end.", "the  END", "end"])
+    items = spark.createDataFrame([(1, "The end."), (2, "end")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(texts, items).collect()} == {(1, 1), (2, 1)}
+
+
 def test_item_index_grows_with_the_text_of_the_items():
     rng = random.Random(4)
 
