@@ -24,6 +24,8 @@ FACTORS = 4
 STEM_CHARS = (4, 5, 6)
 # The model is fitted on at most this many labelled documents.
 MAX_TRAINING_ROWS = 5_000
+# The most frequent terms among which pairs are looked for that tell more than their terms do.
+PAIR_TERMS = 4_000
 THRESHOLD = 0.5
 _POWERS = np.cumprod(np.full(64, 0x01000193, np.uint32), dtype=np.uint32)
 
@@ -82,9 +84,33 @@ def telling_terms(rows: list[tuple[np.ndarray, int]], least: float) -> np.ndarra
     return np.flatnonzero(np.abs(toxic - chance) >= least * np.sqrt(chance + 0.5))
 
 
-def fit(rows: list[tuple[np.ndarray, int]], *, epochs: int = 20, rate: float = 0.2, least: float = 3.0,
+def telling_pairs(rows: list[tuple[np.ndarray, int]], known: np.ndarray, least: float) -> np.ndarray:
+    """Ids of terms that say nothing alone (aren't ``known``) but do in some pair with another such term.
+
+    With millions of pairs to choose from, chance gives large deviations too,
+    so ``least`` has to be higher than for single terms.
+    """
+    every = np.bincount(np.concatenate([ids for ids, _ in rows]), minlength=1 << HASH_BITS)
+    every[known] = 0
+    terms = np.argsort(-every, kind="stable")[:PAIR_TERMS]
+    terms = terms[every[terms] >= 5]
+    place = np.full(1 << HASH_BITS, -1)
+    place[terms] = np.arange(len(terms))
+    held = np.zeros((len(rows), len(terms)), np.float32)
+    for i, (ids, _) in enumerate(rows):
+        at = place[ids]
+        held[i, at[at >= 0]] = 1
+    label = np.array([label for _, label in rows], np.float32)
+    apart = held.T @ (held * (label - label.mean())[:, None])
+    both = held.T @ held
+    np.fill_diagonal(apart, 0)
+    share = float(label.mean())
+    return terms[(np.abs(apart) >= least * np.sqrt(both * share * (1 - share) + 1)).any(1)]
+
+
+def fit(rows: list[tuple[np.ndarray, int]], *, epochs: int = 20, rate: float = 0.2, least: float = 3.0, least_pair: float = 6.0,
         seed: int = 9) -> FactorizationMachine:
-    """Adaptive gradient descent on the log loss over the terms that tell the classes apart.
+    """Adaptive gradient descent on the log loss over the terms that tell the classes apart, alone or in pairs.
 
     All other terms stay at zero, so the many neutral terms of long clean texts
     don't add up noise.  Copies among the rows count once.  Without rows the
@@ -99,6 +125,7 @@ def fit(rows: list[tuple[np.ndarray, int]], *, epochs: int = 20, rate: float = 0
     share = np.clip(np.mean([label for _, label in rows]), 1e-3, 1 - 1e-3)
     model.bias = float(np.log(share / (1 - share)))
     used = telling_terms(rows, least)
+    used = np.union1d(used, telling_pairs(rows, used, least_pair))
     model.factors[used] = rng.normal(0, 0.01, (len(used), FACTORS))
     told = np.zeros(size, bool)
     told[used] = True
