@@ -25,7 +25,9 @@ MIN_PART_OVERLAP = 0.5
 K1, B = 1.2, 0.75
 # Items per posting block, and characters of item text indexed in one pass over the documents.
 BLOCK_ITEMS = 16
-INDEX_CHARS = 20_000_000
+INDEX_CHARS = 2_000_000
+# Shorter items are ordinary phrases: they count only as a whole text, not inside one.
+MIN_ITEM_WORDS = 4
 _PUNCTUATION = bytes.maketrans(b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~", b" " * 32)
 
 
@@ -142,6 +144,8 @@ class ItemIndex:
 
 def verified(item: Item, text: bytes) -> tuple[float, float] | None:
     """Overlap of question and answer with a text of words between single spaces, or None if it is too small."""
+    if len(item.words) < MIN_ITEM_WORDS and text != b" %b " % b" ".join(item.words):
+        return None
     hits = [(b" %b " % shingle in text, answer) for shingle, answer in item.shingles()]
     parts = [[hit for hit, answer in hits if answer == a] for a in (False, True)]
     question, answer = (float(np.mean(p)) if p else 1.0 for p in parts)
@@ -156,8 +160,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, *, id_col: str = "doc_id", tex
     Every passage of every document queries the index of items.  Items are
     indexed in blocks of bounded text size, one pass over the documents each,
     so the index that is sent to the executors is bounded however many items
-    there are.  Items of fewer than two words match nothing; null texts are empty; a
-    repeated item gives repeated rows only if its ids differ.
+    there are: about 200 megabytes.  An item of two or three words matches only
+    a text that has no other words, one of fewer matches nothing; null texts are
+    empty; a repeated item gives repeated rows only if its ids differ.
     """
     texts = (items.select(F.col(item_id_col).cast("long").alias("item_id"), F.col(item_text_col).alias("text"))
              .where(F.length("text") > 0).distinct())
