@@ -38,7 +38,7 @@ BASE_RULES = (
 # Formats with a published prefix.
 PREFIX_RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 30),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]++\.eyJ[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++", 0, 30),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]+", 0, 40),
 )
 RULES = BASE_RULES + PREFIX_RULES
