@@ -33,8 +33,14 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the lines that an earlier document has; ``n_chars`` follows the text."""
-    cleaned = lines.drop_repeated_lines(spark, docs)
+    """Documents without the lines that a document with a smaller id has; ``n_chars`` follows the text.
+
+    Documents that share an id are told apart, and those without one come last.
+    """
+    rows, key = number_rows(docs)
+    owner, n_lines, n_dropped = (free_name(rows, n) for n in ("line_owner", "n_lines", "n_dropped"))
+    rows = rows.withColumn(owner, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))
+    cleaned = lines.drop_repeated_lines(spark, rows, id_col=owner, n_lines=n_lines, n_dropped=n_dropped)
     return cleaned.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
@@ -56,8 +62,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """doc_id, lang, source and the token ids of each document."""
-    return bpe.encode(docs).select("doc_id", "lang", "source", "ids")
+    """The token ids of each document, with its doc_id, lang and source as far as ``docs`` has them."""
+    return bpe.encode(docs).select(*[c for c in ("doc_id", "lang", "source") if c in docs.columns], "ids")
 
 
 STAGES = [
