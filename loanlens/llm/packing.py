@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from loanlens.llm.common import map_batches, read, row_slices, ship_file
 from loanlens.session import run_path, ship_package
@@ -31,7 +32,9 @@ END_OF_DOCUMENT = 0
 BLOCKS_PER_LENGTH = 256
 # Text handled at a time in a task, in bytes, and words whose ids a worker remembers.
 BLOCK_BYTES = 4 << 20
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 600_000
+# Letters that normalization leaves as they are: words of these alone go straight to the merges.
+PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
 
 def plan_sequences(counts: np.ndarray, *, blocks: int = BLOCKS_PER_LENGTH) -> np.ndarray:
@@ -76,29 +79,59 @@ def plan_sequences(counts: np.ndarray, *, blocks: int = BLOCKS_PER_LENGTH) -> np
     return np.array(sorted(placed), np.int64).reshape(-1, 4)
 
 
+class WordEncoder:
+    """A tokenizer that encodes each word once, as long as it remembers it."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_file(path)
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = str.maketrans({c: as_bytes.pre_tokenize_str(c)[0][0] for c in PLAIN_LETTERS})
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids = pa.array([], pa.list_(pa.uint32()))
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Token ids of distinct words."""
+        plain = pc.match_substring_regex(words, f"^[{PLAIN_LETTERS}]+$")
+        merge = self.tokenizer.model.tokenize
+        simple = [[t.id for t in merge(w.translate(self.letters))] for w in words.filter(plain).to_pylist()]
+        rest = self.tokenizer.encode_batch_fast(words.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)
+        ids = pa.array(simple + [e.ids for e in rest], self.ids.type)
+        order = np.argsort(np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable"), kind="stable")
+        return ids.take(pa.array(order))
+
+    def _numbers(self, words: pa.Array) -> np.ndarray:
+        """Places of the words in ``ids``, after encoding those that are new."""
+        if len(self.number) > REMEMBERED_WORDS:
+            self._forget()
+        names = words.to_pylist()
+        new = [i for i, w in enumerate(names) if w not in self.number]
+        self.number.update(zip([names[i] for i in new], range(len(self.number), len(self.number) + len(new))))
+        self.ids = pa.concat_arrays([self.ids, self._encode_new(words.take(pa.array(new, pa.int64())))])
+        return np.fromiter(map(self.number.__getitem__, names), np.int32, len(names))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts, joined, and the number of each text's.
+
+        The vocabulary ignores blanks and case and never joins a letter with
+        punctuation, so words are parted there and lower-cased to have fewer
+        of them; case matters only where special tokens may be written out.
+        """
+        if not pc.any(pc.match_substring(texts, "<|")).as_py():
+            texts = pc.ascii_lower(texts)
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, "([A-Za-z])([.,;:!?])", r"\1 \2"))
+        coded = words.flatten().dictionary_encode()
+        number = self._numbers(coded.dictionary)[coded.indices.to_numpy()]
+        found = self.ids.take(pa.array(number))
+        return found.flatten().to_numpy(), np.diff(found.offsets.to_numpy()[words.offsets.to_numpy() - words.offsets[0].as_py()])
+
+
 @lru_cache(maxsize=1)
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, np.ndarray]]:
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Tokenizer.from_file(path), {}
-
-
-def _encode(texts: pa.Array, tokenizer: Tokenizer, known: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts, joined, and the number of each text's.  Words between blanks are encoded once."""
-    words = pc.ascii_split_whitespace(texts)
-    coded = words.flatten().dictionary_encode()
-    distinct = coded.dictionary.to_pylist()
-    if len(known) > REMEMBERED_WORDS:
-        known.clear()
-    new = [w for w in distinct if w not in known]
-    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(found.ids, np.uint32)
-    ids = [known[w] for w in distinct]
-    size = np.array([len(i) for i in ids], np.int64)
-    start, at = np.cumsum(size) - size, coded.indices.to_numpy()
-    n = size[at]
-    ends = np.append(0, np.cumsum(n))
-    flat = np.concatenate([*ids, np.zeros(0, np.uint32)])[np.repeat(start[at] - ends[:-1], n) + np.arange(ends[-1])]
-    return flat, np.diff(ends[words.offsets.to_numpy() - words.offsets[0].as_py()])
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def token_pieces(docs: DataFrame, vocabulary_path: str, *, id_col: str = "doc_id", text_col: str = "text",
@@ -116,10 +149,10 @@ def token_pieces(docs: DataFrame, vocabulary_path: str, *, id_col: str = "doc_id
     vocabulary = ship_file(docs.sparkSession, "words.json", copy)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, known = _tokenizer(SparkFiles.get(vocabulary))
+        encoder = _encoder(SparkFiles.get(vocabulary))
         part, seen = TaskContext.get().partitionId(), [0] * (tokens + 1)
         for batch in chain.from_iterable(row_slices(b, BLOCK_BYTES) for b in batches):
-            flat, sizes = _encode(batch.column(1), tokenizer, known)
+            flat, sizes = encoder.encode(batch.column(1))
             ends = np.cumsum(sizes)
             flat = np.insert(flat, ends, END_OF_DOCUMENT).astype("<u4")
             sizes = sizes + 1
@@ -150,11 +183,12 @@ def default_vocabulary() -> str:
 
 def pack_documents(docs: DataFrame, pieces_path: str, *, id_col: str = "doc_id", text_col: str = "text",
                    tokens: int = SEQUENCE_TOKENS, vocabulary_path: str | None = None) -> DataFrame:
-    """Pack all documents: id, piece, start, length, ids, sequence_id, offset.
+    """Pack all documents: id, piece, start, length, ids, checksum, sequence_id, offset.
 
     Documents longer than ``tokens`` are cut into full pieces and a rest; all
     others stay whole.  Each piece has its place in one sequence, and the
-    pieces of a sequence follow each other without gaps from offset 0.  A null
+    pieces of a sequence follow each other without gaps from offset 0.
+    ``checksum`` is the CRC-32 of ``ids``, for readers to verify.  A null
     or empty text is its end token alone; rows without an id and rows that
     repeat one are packed like any other.  Pieces are written to the new folder
     ``pieces_path``, from which the result is read.
@@ -162,7 +196,7 @@ def pack_documents(docs: DataFrame, pieces_path: str, *, id_col: str = "doc_id",
     spark = docs.sparkSession
     token_pieces(docs, vocabulary_path or default_vocabulary(), id_col=id_col, text_col=text_col,
                  tokens=tokens).write.parquet(pieces_path)
-    pieces = spark.read.parquet(pieces_path)
+    pieces = spark.read.parquet(pieces_path).withColumn("checksum", F.crc32("ids"))
     groups = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))
     counts = np.zeros(tokens + 1, np.int64)
     for row in groups.groupBy("length").agg(F.sum("n").alias("n")).collect():  # a row for each length
@@ -181,10 +215,10 @@ def pack_documents(docs: DataFrame, pieces_path: str, *, id_col: str = "doc_id",
     before = W.partitionBy("length").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     ranks = groups.select("part", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     placed = pieces.join(ranks, ["part", "length"]).withColumn("place", place("length", F.col("before") + F.col("nth")))
-    return placed.select(F.col("id").alias(id_col), "piece", "start", "length", "ids", "place.sequence_id", "place.offset")
+    return placed.select(F.col("id").alias(id_col), "piece", "start", "length", "ids", "checksum", "place.sequence_id", "place.offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of the corpus in its training sequence, with a checksum of its tokens."""
     packed = pack_documents(read(spark, data_dir, "documents"), run_path(spark, data_dir, "token-pieces"))
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return packed.select("doc_id", "piece", "start", "length", F.col("checksum").alias("ids_crc32"), "sequence_id", "offset")
