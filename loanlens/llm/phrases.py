@@ -26,7 +26,7 @@ MIN_COUNT = 100
 MAX_WORDS = 5
 TOP = 2000
 # Text handled at a time in a task, in bytes.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 # Size of the table that tells which pairs of words may be frequent, as a power of two of bits.
 FILTER_BITS = 26
 # Groups in which each language is ranked before its best phrases meet.
@@ -59,7 +59,7 @@ class Words:
         breaks[rows] += 1
         piece = np.cumsum(breaks, dtype=np.int32)[start]
         self.same_piece = piece[1:] == piece[:-1]
-        kept = np.cumsum(inside, dtype=np.int64)[start] - 1
+        kept = np.cumsum(inside, dtype=np.int32)[start] - 1
         kept = np.append(kept, np.count_nonzero(inside)).astype(np.int32)
         words = pa.StringArray.from_buffers(len(start), pa.py_buffer(kept), pa.py_buffer(_LOWER[raw[inside[:-1]]]))
         coded, lang = words.dictionary_encode(), langs.dictionary_encode()
