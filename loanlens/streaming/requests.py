@@ -17,16 +17,18 @@ longer recognised.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from loanlens.functions import SERVICE_BANDS
 from loanlens.plans import model as mdl
 from loanlens.plans import scoring
 from loanlens.session import ensure_checkpoint_dir, work_path
-from loanlens.sources.tables import table_path, table_schema
+from loanlens.sources.tables import file_versions, table_path, table_schema
 
 # Files read in one micro-batch, so that a long backlog is worked off in steps.
 MAX_FILES_PER_TRIGGER = 1_000
@@ -42,10 +44,39 @@ def file_stream_path(path: str) -> str:
     return path[:-1] + f"[{path[-1]}]"
 
 
-def request_stream(spark: SparkSession, source: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+def keep_replaced_files(spark: SparkSession, source: str, out_dir: str) -> str:
+    """Copy files that were replaced since an earlier run to a folder of their own, and return it.
+
+    A file stream remembers names, so it never looks at a file again.  The
+    versions of all files seen are listed in ``out_dir``; a known name with a
+    new version is copied, under a new name.  If a run stops in between, the
+    next one copies the file again, and its requests are told apart by id.
+    """
+    listed, copies = f"{out_dir}/files", f"{out_dir}/replaced"
+    ensure_checkpoint_dir(spark)
+    schema = table_schema("score_requests")
+    files = file_versions(spark, source).checkpoint()
+    try:
+        known = spark.read.parquet(listed)
+        changed = files.join(known, files.columns, "left_anti")
+        replaced = [unquote(r.path) for r in changed.join(known, "path", "left_semi").select("path").collect()]
+    except AnalysisException:  # the first run
+        changed, replaced = files, []
+    rows = spark.read.schema(schema).parquet(*replaced) if replaced else spark.createDataFrame([], schema)
+    rows.write.mode("append").parquet(copies)
+    changed.write.mode("append").parquet(listed)
+    return copies
+
+
+def request_stream(spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
                    dedupe_horizon: str | None = None) -> DataFrame:
-    stream = (spark.readStream.schema(table_schema("score_requests"))
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(file_stream_path(source)))
+    """Requests not yet seen, from new and from replaced files, each once."""
+    def files(path: str) -> DataFrame:
+        # However old a file is beside the others, it is read.
+        return (spark.readStream.schema(table_schema("score_requests")).option("maxFilesPerTrigger", max_files_per_trigger)
+                .option("maxFileAge", "36500d").parquet(path))
+
+    stream = files(file_stream_path(source)).union(files(keep_replaced_files(spark, source, out_dir)))
     if dedupe_horizon:
         return stream.withWatermark("received_at", dedupe_horizon).dropDuplicatesWithinWatermark(["request_id"])
     return stream.dropDuplicates(["request_id"])
@@ -74,7 +105,7 @@ def run_request_scoring(spark: SparkSession, bundle: mdl.ModelBundle, source: st
                         max_files_per_trigger: int = MAX_FILES_PER_TRIGGER, dedupe_horizon: str | None = None) -> DataFrame:
     """Score every new request once; quarantine malformed and bad-value requests
     with their reason.  Runs until the available input is processed."""
-    scored = scoring.score_records(bundle, request_stream(spark, source, max_files_per_trigger, dedupe_horizon),
+    scored = scoring.score_records(bundle, request_stream(spark, source, out_dir, max_files_per_trigger, dedupe_horizon),
                                    SERVICE_BANDS)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -108,7 +139,7 @@ def run_channel_summary(spark: SparkSession, bundle: mdl.ModelBundle, source: st
     channel (plus the de-dup state), and each micro-batch overwrites the
     summary table with the full current counts.
     """
-    scored = scoring.score_records(bundle, request_stream(spark, source, max_files_per_trigger, dedupe_horizon),
+    scored = scoring.score_records(bundle, request_stream(spark, source, out_dir, max_files_per_trigger, dedupe_horizon),
                                    SERVICE_BANDS)
     st, band = F.col("status"), F.col("risk_band")
     counts = scored.groupBy("channel").agg(
