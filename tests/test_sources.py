@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.sources import csv
-from loanlens.sources.tables import read_table
+from loanlens.sources.tables import read_table, tables_version
 
 
 def test_csv_round_trip_with_missing_tokens(spark, data_dir, tmp_path):
@@ -30,6 +30,42 @@ def test_latin1_file_and_xna_kept(spark, tmp_path):
     assert dict(df.dtypes)["STATUS"] == "string"
 
 
+def test_each_file_is_read_by_its_own_needs(spark, tmp_path, caplog):
+    # made-up rows in files of two encodings, with another order of columns, a quoted line break and a bad number
+    folder = tmp_path / "bureau balance.csv"
+    folder.mkdir()
+    (folder / "a.csv").write_bytes("SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n1,0,café\n".encode())
+    (folder / "b.csv").write_bytes("SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n2,0,café\n".encode("latin-1"))
+    (folder / "c.csv").write_text('STATUS,SK_ID_BUREAU,MONTHS_BALANCE\n"two\nlines",3,x7\n"say ""so""",4,n/a\n')
+    rows = {r.SK_ID_BUREAU: (r.STATUS, r.MONTHS_BALANCE, r.bad) for r in
+            csv.read_csv_table(spark, str(folder), "bureau_balance", unreadable="bad").collect()}
+    assert rows == {1: ("café", 0, []), 2: ("café", 0, []), 3: ("two\nlines", None, ["MONTHS_BALANCE"]), 4: ('say "so"', None, [])}
+    assert sorted((encoding, breaks, len(files)) for files, encoding, breaks in csv.reading_plan(spark, str(folder))) == \
+        [("ISO-8859-1", False, 1), ("UTF-8", False, 1), ("UTF-8", True, 1)]
+
+
+def test_plain_csv_file_is_split_over_tasks(spark, tmp_path):
+    path = tmp_path / "bureau_balance.csv"
+    path.write_text("SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n" + "".join(f"{i},{-i},C\n" for i in range(50_000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        table = csv.read_csv_table(spark, str(path), "bureau_balance")
+        assert table.select(F.spark_partition_id()).distinct().count() > 3
+        assert table.agg(F.count("*"), F.sum("SK_ID_BUREAU")).first() == (50_000, sum(range(50_000)))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_tables_version_follows_the_files(spark, tmp_path):
+    spark.range(5).write.parquet(f"{tmp_path}/a.parquet")
+    spark.range(5).write.parquet(f"{tmp_path}/b.parquet")
+    first = tables_version(spark, str(tmp_path), ["a", "b"])
+    assert tables_version(spark, str(tmp_path), ["a", "b"]) == first
+    spark.range(5).write.mode("append").parquet(f"{tmp_path}/b.parquet")
+    assert tables_version(spark, str(tmp_path), ["a", "b"]) != first
+
+
 def test_upload_absent_or_empty(spark, tmp_path):
     assert csv.read_upload(spark, str(tmp_path), "bureau") is None
     (tmp_path / "bureau.csv").write_text("SK_ID_CURR,SK_ID_BUREAU\n")
@@ -47,12 +83,12 @@ def test_upload_report_by_hand(spark, tmp_path):
 
     # made-up uploads with texts that are awkward in CSV
     (tmp_path / "application_test.csv").write_text(
-        'tSK_ID_CURR,CODE_GENDER,AMT_CREDIT,DAYS_BIRTH\n1," NA ",0.0,-5.0\n2,"a ""b"",\n\\ c",-0.0,-6\n2,NA,n/a,-6\n3,XNA,0.1,\n')
+        'tSK_ID_CURR,CODE_GENDER,AMT_CREDIT,DAYS_BIRTH\n1," NA ",0.0,-5.0\n2,"a ""b"",\n\\ c",-0.0,-6\n2,NA,n/a,-6\n3,XNA,0.1,\n4,F,x7,-8\n')
     (tmp_path / "bureau_balance.csv").write_bytes("SK_ID_BUREAU,MONTHS_BALANCE,STATUS\n1,0,é\n".encode("latin-1"))
     rows = {(r.table, r.column_name): (r.rows, r.missing, r.distinct_values) for r in ingest_csv(spark, str(tmp_path)).collect()}
     app = {c: rows["application_test", c] for c in ("SK_ID_CURR", "CODE_GENDER", "AMT_CREDIT", "DAYS_BIRTH", "AMT_ANNUITY")}
-    assert app == {"SK_ID_CURR": (4, 0, 3), "CODE_GENDER": (4, 1, 3), "AMT_CREDIT": (4, 1, 2), "DAYS_BIRTH": (4, 1, 2),
-                   "AMT_ANNUITY": (4, 4, 0)}
+    assert app == {"SK_ID_CURR": (5, 0, 4), "CODE_GENDER": (5, 1, 4), "AMT_CREDIT": (5, 1, 2), "DAYS_BIRTH": (5, 1, 3),
+                   "AMT_ANNUITY": (5, 5, 0)}
     assert {t for t, _ in rows} == {"application_test", "bureau_balance"}
 
 
