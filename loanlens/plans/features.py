@@ -7,7 +7,7 @@ once and the joins run as co-partitioned merges without re-shuffling the
 rollups.
 
 ``FeaturePrep`` is the fitted state: the text levels that become 0/1
-columns and the ordered feature list.  It is fitted once on training rows
+columns, the tables of those that are too many for that, and the ordered feature list.  It is fitted once on training rows
 and stored, so a scoring batch never depends on which applicants it holds.
 """
 
@@ -18,12 +18,13 @@ import logging
 import re
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanlens.operators import application as app_ops
 from loanlens.operators import history as hist
+from loanlens.session import new_path
 from loanlens.sources.tables import HISTORY_TABLES, read_table
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,12 @@ log = logging.getLogger(__name__)
 ZERO_FILL_MARKERS = ("AMT_", "NUM_", "_COUNT", "_TOTAL", "_SUM")
 # Text columns with fewer levels than this become indicators in ``one_hot``.
 FEW_LEVELS = 50
+# Text columns with more levels than about this are coded by default rate instead of by a column for each level.
+MANY_LEVELS = 1_000
+# A level's default rate counts as if so many average applicants had it too.
+RATE_ROWS = 20
+# Parts of the training rows, by hash of the key; a row's rates come from the other parts.
+RATE_PARTS = 5
 
 
 def rollups(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame]]:
@@ -104,6 +111,8 @@ class FeaturePrep:
     vocab: dict[str, list[str]] = field(default_factory=dict)
     features: list[str] = field(default_factory=list)
     sources: dict[str, list] = field(default_factory=dict)
+    # Columns coded by default rate: the feature's name, the table of levels, and the overall rate.
+    rates: dict[str, dict] = field(default_factory=dict)
     label: str = "TARGET"
     key: str = "SK_ID_CURR"
 
@@ -115,11 +124,59 @@ class FeaturePrep:
         return cls(**json.loads(text))
 
 
-def fit_prep(joined: DataFrame, label: str = "TARGET", key: str = "SK_ID_CURR") -> FeaturePrep:
+def _rate_part(key: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit("rates"), F.col(key)), F.lit(RATE_PARTS))
+
+
+def fit_level_rates(joined: DataFrame, column: str, label: str, key: str) -> dict:
+    """Write every level of a text column with its rows and defaults in each part of the training rows."""
+    part, bad = _rate_part(key), F.col(label).cast("double")
+    path = new_path(joined.sparkSession, "levels")
+    (joined.where(F.col(column).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(column).alias("level")).agg(
+        F.array(*[F.count_if(part == p) for p in range(RATE_PARTS)]).alias("rows"),
+        F.array(*[F.coalesce(F.sum(F.when(part == p, bad)), F.lit(0.0)) for p in range(RATE_PARTS)]).alias("defaults"))
+     .write.parquet(path))
+    overall = joined.where(F.col(column).isNotNull()).agg(F.avg(bad)).first()[0]
+    return {"name": sanitize(f"{column}_DEFAULT_RATE"), "path": path, "overall": overall or 0.0}
+
+
+def add_level_rates(rows: DataFrame, prep: FeaturePrep, fitted_on: bool) -> DataFrame:
+    """``rows`` with the default rate of their level for each column with many levels.
+
+    Rates lean to the overall one the fewer rows a level has; unseen levels
+    have it exactly, missing ones none.  Rows that the rates were fitted on get
+    those of the other parts, or a rare level would tell their own label.
+    """
+    for column, fitted in prep.rates.items():
+        if column not in rows.columns:
+            rows = rows.withColumn(fitted["name"], F.lit(None).cast("double"))
+            continue
+        levels = rows.sparkSession.read.parquet(fitted["path"]).withColumnsRenamed({"level": "_level", "rows": "_rows", "defaults": "_defaults"})
+        own = _rate_part(prep.key).cast("int")
+
+        def total(counts: str) -> Column:
+            every = F.aggregate(counts, F.lit(0.0), lambda a, n: a + n)
+            return F.coalesce(every - F.get(counts, own) if fitted_on else every, F.lit(0.0))
+
+        rate = (total("_defaults") + RATE_ROWS * fitted["overall"]) / (total("_rows") + RATE_ROWS)
+        rows = (rows.join(levels, rows[column] == levels["_level"], "left")
+                .withColumn(fitted["name"], F.when(F.col(column).isNotNull(), rate)).drop("_level", "_rows", "_defaults"))
+    return rows
+
+
+def fit_prep(joined: DataFrame, label: str = "TARGET", key: str = "SK_ID_CURR", many_levels: int = MANY_LEVELS) -> FeaturePrep:
     """Fit the text vocabularies (one pass over all text columns) and freeze
     the feature order.  Levels sort by code point and the first is dropped;
-    all others are kept."""
+    all others are kept.
+
+    A labelled column with more than about ``many_levels`` levels becomes one
+    feature, the default rate of its level; its levels stay in a table."""
     text = [f.name for f in joined.schema.fields if isinstance(f.dataType, T.StringType) and f.name != key]
+    rates = {}
+    if text and label in joined.columns:
+        sizes = joined.agg(*[F.approx_count_distinct(c).alias(c) for c in text]).first()
+        rates = {c: fit_level_rates(joined, c, label, key) for c in text if sizes[c] > many_levels}
+        text = [c for c in text if c not in rates]
     vocab: dict[str, list[str]] = {c: [] for c in text}
     if text:
         long = joined.select(*text).unpivot([], text, "column_name", "level").where(F.col("level").isNotNull())
@@ -130,7 +187,9 @@ def fit_prep(joined: DataFrame, label: str = "TARGET", key: str = "SK_ID_CURR")
     for f in joined.schema.fields:
         if f.name in (key, label):
             continue
-        if f.name in vocab:
+        if f.name in rates:
+            candidates = [(rates[f.name]["name"], [f.name, None])]
+        elif f.name in vocab:
             candidates = [(f"{f.name}_{lv}", [f.name, lv]) for lv in vocab[f.name]]
         else:
             candidates = [(f.name, [f.name, None])]
@@ -141,19 +200,26 @@ def fit_prep(joined: DataFrame, label: str = "TARGET", key: str = "SK_ID_CURR")
             seen.add(name.lower())
             features.append(name)
             sources[name] = src
-    return FeaturePrep(vocab=vocab, features=features, sources=sources, label=label, key=key)
+            if f.name in rates:
+                rates[f.name]["name"] = name
+    return FeaturePrep(vocab=vocab, features=features, sources=sources, rates=rates, label=label, key=key)
 
 
-def encode(joined: DataFrame, prep: FeaturePrep, keep_label: bool = False) -> DataFrame:
+def encode(joined: DataFrame, prep: FeaturePrep, keep_label: bool = False, fitted_on: bool = False) -> DataFrame:
     """Key first, then the fitted features in order; absent inputs are missing,
-    unseen or missing text levels give all-zero indicators."""
+    unseen or missing text levels give all-zero indicators.  ``fitted_on`` says
+    that ``prep`` was fitted on these very rows."""
+    joined = add_level_rates(joined, prep, fitted_on)
+    coded = {r["name"] for r in prep.rates.values()}
     present = set(joined.columns)
     cols = [F.col(prep.key)]
     if keep_label and prep.label in present:
         cols.append(F.col(prep.label))
     for name in prep.features:
         src, level = prep.sources[name]
-        if src not in present:
+        if name in coded:
+            cols.append(F.col(name))
+        elif src not in present:
             cols.append(F.lit(None).cast("double").alias(name))
         elif level is None:
             cols.append(F.col(src).alias(name))

@@ -28,7 +28,7 @@ from loanlens.operators.profile import long_values
 from loanlens.operators.quantiles import exact_quantiles
 from loanlens.plans import features as feat
 from loanlens.session import ensure_checkpoint_dir, run_path, work_path
-from loanlens.sources.tables import read_table
+from loanlens.sources.tables import HISTORY_TABLES, read_table, tables_version
 
 log = logging.getLogger(__name__)
 
@@ -152,22 +152,29 @@ def joined_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_training_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, feat.FeaturePrep]:
     """Fit the preparation on labelled training applicants and write their feature
     rows (with TARGET) to the work folder; returns the written table."""
+    version = source_version(spark, data_dir)
     joined = joined_training_rows(spark, data_dir)
     path = run_path(spark, data_dir, "features", "train")
     prep = feat.fit_prep(joined)
-    feat.encode(joined, prep, keep_label=True).write.parquet(path)
+    feat.encode(joined, prep, keep_label=True, fitted_on=True).write.parquet(path)
     _write_text(spark, work_path(spark, data_dir, "features", "latest.json"),
-                json.dumps({"path": path, "prep": prep.to_json()}))
+                json.dumps({"path": path, "prep": prep.to_json(), "version": version}))
     return spark.read.parquet(path), prep
 
 
+def source_version(spark: SparkSession, data_dir: str) -> str:
+    """What the tables behind the training features look like now."""
+    return tables_version(spark, data_dir, ("application_train", *HISTORY_TABLES))
+
+
 def training_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, feat.FeaturePrep]:
-    """The written training feature table and its preparation, built if absent."""
+    """The written training feature table and its preparation, built if absent or older than the tables."""
     text = _read_text(spark, work_path(spark, data_dir, "features", "latest.json"))
     if text is not None:
         try:
             latest = json.loads(text)
-            return spark.read.parquet(latest["path"]), feat.FeaturePrep.from_json(latest["prep"])
+            if latest["version"] == source_version(spark, data_dir):
+                return spark.read.parquet(latest["path"]), feat.FeaturePrep.from_json(latest["prep"])
         except AnalysisException:
             pass
     return build_training_features(spark, data_dir)
@@ -218,19 +225,14 @@ def train_default_model(spark: SparkSession, data_dir: str, params: dict | None
     matrix, prep = build_training_features(spark, data_dir)
     labelled = matrix.where(F.col("TARGET").isNotNull())
     parts = split.stratified_split(spark, labelled, test=0.2, seed=42)
-    work = work_path(spark, data_dir, "model_split")
-    parts.write.mode("overwrite").parquet(work)
-    parts = spark.read.parquet(work)
     train = parts.where(F.col("split") == "train").drop("split")
     holdout = parts.where(F.col("split") == "holdout").drop("split")
     bundle = fit_bundle(train, prep, params)
     summary = []
     for name, rows in (("train", train), ("holdout", holdout)):
-        scored = bundle.score(rows).select("SK_ID_CURR", "TARGET", "probability")
-        if name == "holdout":
-            hold_path = work_path(spark, data_dir, "holdout_scores")
-            scored.write.mode("overwrite").parquet(hold_path)
-            scored = spark.read.parquet(hold_path)
+        path = work_path(spark, data_dir, f"{name}_scores")
+        bundle.score(rows).select("SK_ID_CURR", "TARGET", "probability").write.mode("overwrite").parquet(path)
+        scored = spark.read.parquet(path)
         stats = scored.agg(F.count(F.lit(1)).alias("n"), F.sum("TARGET").alias("p")).collect()[0]
         summary.append((name, int(stats.n), int(stats.p or 0), _auc(scored)))
     final = fit_bundle(labelled, prep, params)

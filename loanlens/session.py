@@ -50,7 +50,7 @@ def data_tag(data_dir: str) -> str:
 
 # Bumped whenever the layout or meaning of stored artefacts changes, so a new
 # release never reads artefacts written by an older one.
-ARTEFACT_VERSION = "v1"
+ARTEFACT_VERSION = "v2"
 
 
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
@@ -63,6 +63,11 @@ def run_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
     return f"{work_path(spark, data_dir, *parts)}-{uuid.uuid4().hex}"
 
 
+def new_path(spark: SparkSession, name: str) -> str:
+    """A new path for an artefact that belongs to no data folder."""
+    return f"{checkpoint_root(spark)}/loanlens/{ARTEFACT_VERSION}/{name}-{uuid.uuid4().hex}"
+
+
 _SHIPPED: set[str] = set()
 
 

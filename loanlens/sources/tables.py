@@ -154,6 +154,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def file_versions(spark: SparkSession, *paths: str) -> DataFrame:
+    """path, length and modificationTime of every file below ``paths``; contents aren't read."""
+    return (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+            .select("path", "length", "modificationTime"))
+
+
+def tables_version(spark: SparkSession, data_dir: str, names) -> str:
+    """A text that changes whenever a file of these tables is added, replaced or removed."""
+    files = file_versions(spark, *[table_path(data_dir, n) for n in names])
+    one = F.xxhash64("path", "length", "modificationTime")
+    row = files.agg(F.count("*"), F.sum("length"), F.bit_xor(one), F.bit_xor(F.xxhash64(one, F.lit(1)))).first()
+    return "-".join(map(str, row))
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Replace NaN by NULL in every floating column, in one projection."""
     cols = []

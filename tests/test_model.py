@@ -3,8 +3,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.operators import split
-from loanlens.plans import explain, model, scoring
+from loanlens.operators import evaluate, split
+from loanlens.plans import explain, features, model, scoring
 
 
 def test_holdout_sizes_balance_classes():
@@ -38,6 +38,41 @@ def test_fold_laws(spark, data_dir):
     assert len({r.SK_ID_CURR for r in rows}) == len(rows)
 
 
+def test_split_by_cut_points_matches_ranks(spark):
+    rows = spark.range(3_000).select(F.col("id").alias("SK_ID_CURR"), (F.col("id") % 7 == 0).cast("int").alias("TARGET"))
+    ranked = sorted((h % 2**64, i, t) for i, t, h in rows.select("*", F.xxhash64(F.lit(42), "SK_ID_CURR")).collect())
+    held = {i for t, n in ((0, 514), (1, 86)) for _, i, _ in [r for r in ranked if r[2] == t][:n]}
+    parts = split.stratified_split(spark, rows, test=0.2, seed=42)
+    assert {r.SK_ID_CURR for r in parts.where("split = 'holdout'").collect()} == held
+    assert "Exchange" not in parts._jdf.queryExecution().executedPlan().toString()
+    few = split.stratified_folds(rows.where("SK_ID_CURR < 9"), 5)
+    assert few.count() == 9 and few.where("TARGET = 1").select("fold").distinct().count() == 2
+
+
+def test_column_of_many_levels_trains_a_model(spark):
+    """Each of 100,000 levels has its own default rate, three rows, and no column of its own."""
+    levels, rows = 100_000, 300_000
+    level = F.col("id") % levels
+    joined = spark.range(rows).select(F.col("id").alias("SK_ID_CURR"), (F.xxhash64(level) % 2 == 0).cast("int").alias("TARGET"),
+                                      F.concat(F.lit("employer "), level).alias("EMPLOYER"), F.lit(1.0).alias("AMT"))
+    prep = features.FeaturePrep.from_json(features.fit_prep(joined).to_json())
+    assert prep.features == ["EMPLOYER_DEFAULT_RATE", "AMT"]
+    assert spark.read.parquet(prep.rates["EMPLOYER"]["path"]).count() == levels
+    bundle = model.fit_bundle(features.encode(joined, prep, keep_label=True, fitted_on=True), prep, {"maxIter": 2, "maxDepth": 2})
+    fresh = joined.where("SK_ID_CURR < 2000").withColumn("SK_ID_CURR", F.col("SK_ID_CURR") + rows)
+    fresh = fresh.unionByName(fresh.limit(1).withColumn("EMPLOYER", F.lit("unseen"))).unionByName(fresh.limit(1).withColumn("EMPLOYER", F.lit(None)))
+    scored = bundle.score(features.encode(fresh, prep, keep_label=True)).withColumn("g", F.lit(1))
+    assert scored.count() == 2002 and evaluate.roc_auc(scored, ["g"]).first().auc > 0.95
+
+
+def test_rates_of_rare_levels_do_not_tell_their_own_label(spark):
+    joined = spark.range(4_000).select(F.col("id").alias("SK_ID_CURR"), (F.xxhash64("id") % 2 == 0).cast("int").alias("TARGET"),
+                                       F.col("id").cast("string").alias("NAME"))
+    prep = features.fit_prep(joined)
+    coded = features.encode(joined, prep, keep_label=True, fitted_on=True)
+    assert coded.select("NAME_DEFAULT_RATE").distinct().count() == 1
+
+
 @pytest.fixture(scope="module")
 def trained(spark, data_dir):
     summary, bundle, _ = model.train_default_model(spark, data_dir)
@@ -133,3 +168,24 @@ def test_stream_restart_equals_batch(spark, data_dir, trained, tmp_path):
                       "request_id").where(~F.col("probability").eqNullSafe(F.col("b"))
                                           | (F.col("status") != F.col("s"))).count()
     assert diff == 0
+
+
+def test_requests_of_a_replaced_file_are_scored_once(spark, data_dir, trained, tmp_path):
+    from loanlens.streaming import requests
+
+    _, bundle = trained
+    inbox, out = tmp_path / "in box", str(tmp_path / "out")
+    inbox.mkdir()
+    reqs = spark.read.parquet(f"{data_dir}/score_requests.parquet").dropDuplicates(["request_id"]).orderBy("request_id").limit(20).toPandas().astype({"SK_ID_CURR": "Int64"})
+    for name, part in (("a", reqs[:5]), ("b", reqs[5:8])):
+        part.to_parquet(inbox / f"{name}.parquet", coerce_timestamps="us")
+
+    def scored():
+        return sorted(r.request_id for r in requests.run_request_scoring(spark, bundle, str(inbox), out).collect())
+
+    assert scored() == list(reqs.request_id[:8])
+    reqs[8:].to_parquet(inbox / "a.parquet", coerce_timestamps="us")
+    assert scored() == list(reqs.request_id)
+    assert scored() == list(reqs.request_id)
+    summary = requests.run_channel_summary(spark, bundle, str(inbox), str(tmp_path / "channels")).agg(F.sum("requests")).first()
+    assert summary[0] == 15
