@@ -20,10 +20,15 @@ from pyspark.sql import types as T
 
 from loanlens.functions import count_where, safe_div
 from loanlens.operators.quantiles import exact_quantiles
+from loanlens.session import ensure_checkpoint_dir
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
 
+# Bandwidths from its centre beyond which a Gaussian kernel is 0 in double precision.
+KERNEL_REACH = 39.0
+
+
 def numeric_columns(df: DataFrame, exclude=()) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in exclude]
 
@@ -116,8 +121,9 @@ def histograms(spark: SparkSession, df: DataFrame, cols: list[str], bins: int =
 def density_curve(spark: SparkSession, values: DataFrame, col: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density on an evenly spaced grid, Scott's bandwidth s * n^(-1/5).
 
-    The grid is a broadcast of ``points`` rows; each value contributes to
-    every grid point and the sums are partially aggregated per task.
+    Each value meets only the grid points in reach of the kernel, which is
+    exactly 0 beyond, and the sums are partially aggregated per task.  The more
+    values there are, the narrower the kernel and the fewer points it reaches.
     """
     v = F.col(col)
     vals = values.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v")
@@ -127,11 +133,16 @@ def density_curve(spark: SparkSession, values: DataFrame, col: str, points: int
     stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     grid = spark.range(points).select(F.col("id").cast("int").alias("point")).crossJoin(stats).select(
         "point", "n", "h", (F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / F.lit(points - 1.0)).alias("x"))
-    z = (F.col("x") - F.col("v")) / F.col("h")
+    step, reach = (F.col("hi") - F.col("lo")) / F.lit(points - 1.0), F.col("h") * KERNEL_REACH
+    spread = (F.col("h") > 0) & (step > 0)
+    first = F.when(spread, F.greatest(F.floor((F.col("v") - reach - F.col("lo")) / step), F.lit(0))).otherwise(0)
+    last = F.when(spread, F.least(F.ceil((F.col("v") + reach - F.col("lo")) / step), F.lit(points - 1))).otherwise(points - 1)
+    near = vals.crossJoin(F.broadcast(stats)).select("v", "h", "lo", "hi", F.explode(F.sequence(first.cast("int"), last.cast("int"))).alias("point"))
+    z = (F.col("lo") + F.col("point") * step - F.col("v")) / F.col("h")
     phi = F.exp(F.lit(-0.5) * z * z) / F.lit(float(np.sqrt(2 * np.pi)))
-    dens = vals.crossJoin(F.broadcast(grid)).groupBy("point").agg(F.sum(phi).alias("s"))
+    dens = near.groupBy("point").agg(F.sum(phi).alias("s"))
     return grid.join(dens, "point", "left").select(
-        "point", "x", (F.col("s") / (F.col("n") * F.col("h"))).alias("density"))
+        "point", "x", (F.when(F.col("h") > 0, F.coalesce("s", F.lit(0.0))).otherwise(F.col("s")) / (F.col("n") * F.col("h"))).alias("density"))
 
 
 def _pearson(n, sxx, syy, sxy):
@@ -224,16 +235,24 @@ def skew_profile(df: DataFrame, cols: list[str], cutoff: float = 2.0) -> DataFra
 
 def category_profile(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
     """Per text column and level (missing included): count, share of all rows,
-    distinct non-missing levels, and frequency rank."""
+    distinct non-missing levels, and frequency rank.
+
+    Levels are sorted by range over all tasks and ranked within each range, so
+    a column of many levels isn't ranked by one task.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
     rows = df.agg(F.count(F.lit(1)).alias("rows"))
     long = long_values(df, cols, kind="string").withColumnRenamed("v", "level")
     counts = long.groupBy("column_name", "level").agg(F.count(F.lit(1)).alias("count"))
+    order = [F.col("count").desc(), F.col("level").asc_nulls_last()]
+    ranged = counts.repartitionByRange("column_name", *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     per_col = Window.partitionBy("column_name")
-    ranked = counts.select(
-        "column_name", "level", "count",
-        F.count("level").over(per_col).alias("distinct_levels"),
-        F.row_number().over(per_col.orderBy(F.col("count").desc(), F.col("level").asc_nulls_last()))
-        .cast("int").alias("rank"))
+    sizes = ranged.groupBy("column_name", "_range").agg(F.count(F.lit(1)).alias("n"), F.count("level").alias("levels")).select(
+        "column_name", "_range", F.sum("levels").over(per_col).alias("distinct_levels"),
+        (F.sum("n").over(per_col.orderBy("_range")) - F.col("n")).alias("before"))
+    inside = Window.partitionBy("column_name", "_range").orderBy(*order)
+    ranked = ranged.withColumn("place", F.row_number().over(inside)).join(sizes, ["column_name", "_range"]).select(
+        "column_name", "level", "count", "distinct_levels", (F.col("before") + F.col("place")).cast("int").alias("rank"))
     return ranked.crossJoin(rows).select(
         F.lit(table).alias("table"), "column_name", "level", "count",
         (F.col("count") / F.col("rows")).alias("share"), "distinct_levels", "rank")

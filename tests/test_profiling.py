@@ -53,3 +53,34 @@ def test_exact_quantiles_equal_percentile(spark):
     assert set(got) == {k for k, v in ref.items() if v is not None}
     for k, q in got.items():
         assert q == pytest.approx(ref[k], rel=1e-12, abs=1e-12)
+
+
+def test_levels_are_ranked_over_many_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from loanlens.operators.profile import category_profile
+
+    df = spark.range(60_000).select(F.when(F.col("id") % 3 == 0, F.concat(F.lit("rare "), "id")).when(F.col("id") % 3 == 1, "common").alias("a"),
+                                    (F.col("id") % 7).cast("string").alias("b"))
+    rows = category_profile(df, "t", ["a", "b"]).collect()
+    counts = {(r.column_name, r.level): r["count"] for r in rows}
+    for column, levels in (("a", 20_001), ("b", 7)):
+        own = sorted((r for r in rows if r.column_name == column), key=lambda r: r["rank"])
+        assert own == sorted(own, key=lambda r: (-counts[column, r.level], r.level is None, r.level or ""))
+        assert [r["rank"] for r in own] == list(range(1, len(own) + 1)) and {r.distinct_levels for r in own} == {levels}
+
+
+def test_density_matches_the_sum_over_all_values(spark):
+    import numpy as np
+    from pyspark.sql import functions as F
+
+    from loanlens.operators.profile import density_curve
+
+    x = np.concatenate([np.random.default_rng(1).normal(size=4_000), [60.0]])
+    got = sorted(density_curve(spark, spark.createDataFrame([(float(v),) for v in x], "v double"), "v").collect())
+    h = x.std(ddof=1) * len(x) ** -0.2
+    for r in got:
+        full = np.exp(-0.5 * ((r.x - x) / h) ** 2).sum() / np.sqrt(2 * np.pi) / h / len(x)
+        assert (r.density or 0) == pytest.approx(full, rel=1e-9)
+    assert len(got) == 200
+    assert [r.density for r in density_curve(spark, spark.range(0).select(F.col("id").cast("double").alias("v")), "v").collect()] == [None] * 200
