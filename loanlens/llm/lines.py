@@ -14,8 +14,8 @@ MIN_CHARS = 10
 # that makes up at least 1 in HOT_SHARE of them is treated as common.
 HOT_SAMPLE, HOT_SHARE = 100_000, 5_000
 WHITE = " \t\n\x0b\x0c\r"
-# Size of the table that tells which documents lose lines, as a power of two of bits: 32 megabytes at most.
-FLAG_BITS = 28
+# Size of the table that tells which documents lose lines, as a power of two of bits: 8 megabytes.
+FLAG_BITS = 26
 
 
 def _line_key(line: Column) -> Column:
