@@ -51,3 +51,19 @@ def test_indicators_of_text_levels(spark):
     assert out.columns == ["SK_ID_CURR", "source", "kind_b", "kind_c_d"]
     assert {tuple(r) for r in out.collect()} == {
         (1, "train", 1, 0), (2, "train", 0, 0), (3, "train", 0, 0), (4, "train", 0, 1), (9, "test", 0, 1), (10, "test", 0, 0)}
+
+
+def test_exports_by_hand(spark, tmp_path):
+    from loanlens.plans.scoring import write_exports
+
+    scored = spark.createDataFrame([(1, 0.1, "LOW"), (2, 0.3, "MEDIUM"), (3, 0.8, "HIGH"), (4, 0.6, "HIGH")],
+                                   "SK_ID_CURR long, probability double, risk_band string")
+    paths = write_exports(scored, str(tmp_path), "20260102")
+    read = {k: spark.read.option("header", True).option("inferSchema", True).csv(p) for k, p in paths.items()}
+    assert read["predictions"].columns == ["SK_ID_CURR", "TARGET"]
+    assert sorted(map(tuple, read["predictions"].collect())) == [(1, 0.1), (2, 0.3), (3, 0.8), (4, 0.6)]
+    assert paths["dated"].endswith("_20260102") and sorted(map(tuple, read["dated"].collect())) == sorted(map(tuple, scored.collect()))
+    summary = dict(map(tuple, read["summary"].collect()))
+    assert len(summary) == 7 and summary["total"] == 4 and summary["low_count"] == 1
+    write_exports(scored.limit(0), str(tmp_path), "20260102")
+    assert spark.read.option("header", True).csv(paths["predictions"]).count() == 0

@@ -53,3 +53,13 @@ def test_odd_rows_match_reference_sql(spark, odd_dir, name, sql):
     from tests.helpers import assert_same, duck
 
     assert_same(getattr(S, name)(spark, odd_dir), duck(odd_dir), sql)
+
+
+def test_rates_by_category_by_hand(spark):
+    from loanlens.operators.segments import rate_by_category
+
+    app = spark.createDataFrame([(1, 1, "a", "x"), (2, 0, "a", None), (3, 0, "a", "x "), (4, 0, "b", "x"), (5, None, "b", "x"), (6, 1, None, "x")],
+                                "SK_ID_CURR long, TARGET int, KIND string, SIDE string")
+    got = {(r.column_name, r.level): (r.applicants, round(r.default_pct, 6), round(r.repaid_pct, 6)) for r in rate_by_category(app).collect()}
+    assert got == {("KIND", "a"): (3, 33.333333, 66.666667), ("KIND", "b"): (1, 0.0, 100.0),
+                   ("SIDE", "x"): (3, 66.666667, 33.333333), ("SIDE", "x "): (1, 0.0, 100.0)}
