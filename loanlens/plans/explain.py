@@ -27,7 +27,7 @@ from loanlens.functions import risk_band
 from loanlens.operators import decide
 from loanlens.plans import features as feat
 from loanlens.plans import model as mdl
-from loanlens.session import ship_package
+from loanlens.session import run_path, ship_package
 from loanlens.sources.tables import read_table
 
 
@@ -194,7 +194,7 @@ def reason_inputs(spark: SparkSession, app: DataFrame, tables: dict[str, DataFra
 
 def reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     app = read_table(spark, data_dir, "application_train")
-    return decide.reason_codes(reason_inputs(spark, app, feat.history_tables(spark, data_dir)))
+    return decide.reason_codes(reason_inputs(spark, app, feat.stored_rollups(spark, data_dir)))
 
 
 def recommendations(spark: SparkSession, data_dir: str, model_version: str = "gbm-2025.06") -> DataFrame:
@@ -208,8 +208,10 @@ def applicant_explanation(spark: SparkSession, data_dir: str, top_n: int = 3) ->
     largest model contributions, and the rule-based reasons."""
     bundle = mdl.saved_model(spark, data_dir)
     app = read_table(spark, data_dir, "application_test")
-    tables = feat.history_tables(spark, data_dir)
-    matrix = mdl.scoring_features(spark, data_dir, bundle.prep, tables=tables, app=app)
+    tables = feat.stored_rollups(spark, data_dir)
+    path = run_path(spark, data_dir, "features", "explained")
+    mdl.scoring_features(spark, data_dir, bundle.prep, tables=tables, app=app).write.parquet(path)
+    matrix = spark.read.parquet(path)
     scored = bundle.score(matrix).select("SK_ID_CURR", "probability")
     top = top_contributions(attributions(spark, matrix, bundle, mdl.model_dir(spark, data_dir), top_n), top_n)
     drivers = top.groupBy("SK_ID_CURR").agg(F.sort_array(F.collect_list(F.struct(

@@ -1,10 +1,9 @@
 """The model feature matrix: one cleaned, encoded row per applicant.
 
 ``build_joined`` derives the applicant features and left-joins the five
-history rollups.  Every rollup is grouped by SK_ID_CURR, so its output is
-already hash-partitioned on the join key: the applicant side is shuffled
-once and the joins run as co-partitioned merges without re-shuffling the
-rollups.
+history rollups.  Every rollup is grouped by SK_ID_CURR and stored in buckets
+by it: the applicant side is shuffled once and the joins run as co-partitioned
+merges without re-shuffling the rollups.
 
 ``FeaturePrep`` is the fitted state: the text levels that become 0/1
 columns, the tables of those that are too many for that, and the ordered feature list.  It is fitted once on training rows
@@ -13,6 +12,7 @@ and stored, so a scoring batch never depends on which applicants it holds.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import re
@@ -24,13 +24,14 @@ from pyspark.sql import types as T
 
 from loanlens.operators import application as app_ops
 from loanlens.operators import history as hist
-from loanlens.session import new_path
-from loanlens.sources.tables import HISTORY_TABLES, read_table
+from loanlens.session import data_tag, new_path
+from loanlens.sources.tables import HISTORY_TABLES, read_table, tables_version
 
 log = logging.getLogger(__name__)
 
 # Name fragments of columns whose missing values mean zero.
 ZERO_FILL_MARKERS = ("AMT_", "NUM_", "_COUNT", "_TOTAL", "_SUM")
+ROLLUP_NAMES = ("bureau", "previous_application", "installments_payments", "credit_card_balance", "pos_cash_balance")
 # Text columns with fewer levels than this become indicators in ``one_hot``.
 FEW_LEVELS = 50
 # Text columns with more levels than about this are coded by default rate instead of by a column for each level.
@@ -41,11 +42,36 @@ RATE_ROWS = 20
 RATE_PARTS = 5
 
 
+class Rollups(dict):
+    """Rollups by name, to be used where history tables are."""
+
+
+def stored_rollups(spark: SparkSession, data_dir: str) -> Rollups:
+    """The rollups of all history tables, computed once and kept as tables in buckets by applicant.
+
+    Features, reasons and attributions share them, and joins by applicant
+    needn't shuffle them again.  They are built anew when a history table has
+    changed, or when the session's catalog doesn't know them.
+    """
+    version = hashlib.sha1(f"{data_tag(data_dir)} {tables_version(spark, data_dir, HISTORY_TABLES)}".encode()).hexdigest()[:16]
+    out, raw = Rollups(), None
+    for name in ROLLUP_NAMES:
+        table = f"loanlens_{name}_{version}"
+        if not spark.catalog.tableExists(table):
+            raw = raw or dict(rollups(history_tables(spark, data_dir)))
+            (raw[name].write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "SK_ID_CURR")
+             .option("path", new_path(spark, f"rollups/{name}")).saveAsTable(table))
+        out[name] = spark.table(table)
+    return out
+
+
 def rollups(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame]]:
     """Applicant-level rollups of the history tables that are present.
 
     Outside loans are used only when their monthly balances are present too.
     """
+    if isinstance(tables, Rollups):
+        return list(tables.items())
     out = []
     if "bureau" in tables and "bureau_balance" in tables:
         out.append(("bureau", hist.bureau_rollup(tables["bureau"], tables["bureau_balance"])))

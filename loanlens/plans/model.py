@@ -145,7 +145,7 @@ def joined_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     app = read_table(spark, data_dir, "application_train").where(F.col("TARGET").isNotNull())
     path = run_path(spark, data_dir, "features", "joined")
-    feat.build_joined(app, feat.history_tables(spark, data_dir)).write.parquet(path)
+    feat.build_joined(app, feat.stored_rollups(spark, data_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -190,7 +190,7 @@ def scoring_features(spark: SparkSession, data_dir: str, prep: feat.FeaturePrep,
                      tables: dict[str, DataFrame] | None = None, app: DataFrame | None = None) -> DataFrame:
     """Feature rows of the applicants to score, aligned to the frozen list."""
     app = read_table(spark, data_dir, "application_test") if app is None else app
-    tables = feat.history_tables(spark, data_dir) if tables is None else tables
+    tables = feat.stored_rollups(spark, data_dir) if tables is None else tables
     return feat.encode(feat.build_joined(app, tables), prep)
 
 

@@ -55,7 +55,7 @@ def batch_scoring_export(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     bundle = mdl.saved_model(spark, data_dir)
     app = read_table(spark, data_dir, "application_test")
-    scored = score_applications(spark, bundle, app, feat.history_tables(spark, data_dir))
+    scored = score_applications(spark, bundle, app, feat.stored_rollups(spark, data_dir))
     path = run_path(spark, data_dir, "scores", "batch")
     scored.write.parquet(path)
     scored = spark.read.parquet(path)

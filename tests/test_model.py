@@ -189,3 +189,20 @@ def test_requests_of_a_replaced_file_are_scored_once(spark, data_dir, trained, t
     assert scored() == list(reqs.request_id)
     summary = requests.run_channel_summary(spark, bundle, str(inbox), str(tmp_path / "channels")).agg(F.sum("requests")).first()
     assert summary[0] == 15
+
+
+def test_stored_rollups_are_shared_and_not_shuffled(spark, data_dir):
+    stored, fresh = features.stored_rollups(spark, data_dir), dict(features.rollups(features.history_tables(spark, data_dir)))
+    assert list(stored) == list(fresh)
+    for name, rollup in stored.items():
+        assert rollup.columns == fresh[name].columns and rollup.count() == fresh[name].count()
+    again = features.stored_rollups(spark, data_dir)
+    assert all(sorted(again[n].inputFiles()) == sorted(stored[n].inputFiles()) for n in stored)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        app = spark.read.parquet(f"{data_dir}/application_train.parquet").select("SK_ID_CURR")
+        plan = features.join_rollups(app, stored)[0]._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") == 5 and plan.count("Exchange hashpartitioning") == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
