@@ -15,7 +15,7 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -132,7 +132,10 @@ def fit_bundle(matrix: DataFrame, prep: feat.FeaturePrep, params: dict | None =
         .withColumn("TARGET", F.col("TARGET").cast("double"))
     n = train.count()
     assembler = VectorAssembler(inputCols=prep.features, outputCol="features", handleInvalid="keep")
-    pipeline = Pipeline(stages=[assembler, booster(params, n)]).fit(in_tasks(train, n))
+    # Boosting goes over the rows hundreds of times, so they are filled and assembled once.
+    rows = in_tasks(assembler.transform(train), n).select("TARGET", "weight", "features").persist()
+    pipeline = PipelineModel([assembler, booster(params, n).fit(rows)])
+    rows.unpersist()
     return ModelBundle(prep=prep, fill=fill, pipeline=pipeline, params=params)
 
 
