@@ -4,9 +4,11 @@ Spark's ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which for a large column is one task holding the whole
 column.  Here a first pass only counts values per bucket.  Buckets keep the
 order of values (binary exponent and top mantissa bits, so one spans less
-than 0.01% of relative range), and their sizes locate the few that hold the
-wanted ranks.  A second pass drops all other values before the shuffle and
-sorts what is left.
+than 0.01% of relative range), and their sizes locate the few spans that hold
+the wanted ranks.  A span that still holds many values, as in a column whose
+values lie close together, is cut into equal parts and counted again until it
+is small or a single value.  The last pass drops all other values before the
+shuffle and sorts what is left.
 """
 
 from __future__ import annotations
@@ -17,6 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MANTISSA_BUCKETS = 1 << 14
+# A span with more values than this is counted again in finer parts.
+FULL_SPAN = 1_000_000
+SPAN_PARTS = 1 << 14
 
 
 def order_bucket(v: Column) -> Column:
@@ -30,25 +35,55 @@ def order_bucket(v: Column) -> Column:
     return F.when(v == 0, F.lit(0)).otherwise(F.signum(v) * key).cast("long")
 
 
+def _wanted_spans(sizes: DataFrame, groups: list[str]) -> DataFrame:
+    """The spans that hold a wanted rank, with the number of smaller values in their group.
+
+    ``sizes`` has a row per group and bucket; ``_from`` counts the values below its first bucket.
+    """
+    upto = Window.partitionBy(*groups, "_from").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.col("_from") + F.sum("_c").over(upto) - F.col("_c")
+    held = F.filter("_ranks", lambda r: (r >= F.col("_start")) & (r < F.col("_start") + F.col("_c")))
+    return (sizes.withColumn("_start", start).withColumn("_ranks", held).where(F.size("_ranks") > 0)
+            .select(*groups, "n", "_start", "_ranks", "_c", "_low", "_high"))
+
+
+def _within(vals: DataFrame, spans: DataFrame, groups: list[str]) -> DataFrame:
+    """The values inside a span of their group; spans of a group don't overlap."""
+    of = F.broadcast(spans.withColumnsRenamed({g: f"_of_{g}" for g in groups}))
+    same = F.col("_v").between(F.col("_low"), F.col("_high"))
+    for g in groups:
+        same = same & (F.col(g) == F.col(f"_of_{g}"))
+    return vals.join(of, same).drop(*[f"_of_{g}" for g in groups])
+
+
 def order_statistics(long: DataFrame, groups: list[str], ranks: Callable[[Column], Column],
-                     value: str = "v") -> DataFrame:
+                     value: str = "v", full_span: int = FULL_SPAN) -> DataFrame:
     """``groups``, ``n``, ``found``: the non-NULL count of each group and a map from each wanted rank to its value.
 
     ``ranks`` turns the count into an array of distinct ranks, 0 being the
-    smallest value.  Groups are meant to be columns or classes: the buckets to
-    look at, one per group and rank at most, are broadcast.  Groups without a
-    value are absent.
+    smallest value.  Groups are meant to be columns or classes: the spans to
+    look at, one per group and rank at most, pass through the driver.  Groups
+    without a value are absent.  The counting passes run when this is called.
     """
-    vals = long.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"), order_bucket(F.col(value)).alias("_b"))
-    sizes = vals.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    upto = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    spark = long.sparkSession
+    vals = long.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
+    size = [F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_low"), F.max("_v").alias("_high")]
     n = F.sum("_c").over(Window.partitionBy(*groups))
-    located = (sizes.select(*groups, "_b", "_c", (F.sum("_c").over(upto) - F.col("_c")).alias("_start"), n.alias("n"))
-               .withColumn("_ranks", F.filter(ranks(F.col("n")), lambda r: (r >= F.col("_start")) & (r < F.col("_start") + F.col("_c"))))
-               .where(F.size("_ranks") > 0).select(*groups, "_b", "_start", "n", "_ranks"))
-    near = vals.join(F.broadcast(located), [*groups, "_b"]).groupBy(*groups, "n", "_b", "_start", "_ranks", "_v").agg(
-        F.count(F.lit(1)).alias("_c"))
-    inside = Window.partitionBy(*groups, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = (vals.groupBy(*groups, order_bucket(F.col("_v")).alias("_b")).agg(*size)
+             .withColumns({"n": n, "_from": F.lit(0).cast("long")}).withColumn("_ranks", ranks(F.col("n"))))
+    while True:
+        wanted = _wanted_spans(sizes, groups)
+        found = wanted.collect()
+        spans = spark.createDataFrame(found, wanted.schema)
+        if not any(s["_c"] > full_span and s["_low"] < s["_high"] for s in found):
+            break
+        place = (F.col("_v") - F.col("_low")) / (F.col("_high") - F.col("_low"))
+        part = F.when(F.col("_low") < F.col("_high"), F.floor(place * SPAN_PARTS)).otherwise(0)
+        sizes = (_within(vals, spans.withColumnRenamed("_start", "_from").drop("_c"), groups)
+                 .groupBy(*groups, "n", "_from", "_ranks", part.alias("_b")).agg(*size))
+    near = _within(vals, spans.drop("_c"), groups).groupBy(
+        *groups, "n", "_start", "_ranks", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    inside = Window.partitionBy(*groups, "_start").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     end = F.col("_start") + F.sum("_c").over(inside)
     picked = near.withColumn("_end", end).select(*groups, "n", "_v", F.explode(F.filter(
         "_ranks", lambda r: (r >= F.col("_end") - F.col("_c")) & (r < F.col("_end")))).alias("_rank"))

@@ -55,6 +55,27 @@ def test_exact_quantiles_equal_percentile(spark):
         assert q == pytest.approx(ref[k], rel=1e-12, abs=1e-12)
 
 
+def test_order_statistics_of_values_that_lie_close_together(spark):
+    from pyspark.sql import functions as F
+
+    from loanlens.operators.quantiles import order_statistics
+
+    n = 20_000
+    close = [("close", 1000.0 + (i * 7919 % n) * 1e-9) for i in range(n)]
+    # one far value keeps all others in the first part when the span is cut
+    skewed = [("skewed", v) for v in [1000.03] + [1000.0 + i * 1e-12 for i in range(0, 5_000 * 200, 200)]]
+    same = [("same", 3.0)] * 2_000 + [("negative", -1000.0 - i * 1e-9) for i in range(3_000)]
+    df = spark.createDataFrame(close + skewed + same, "g string, v double")
+    wanted = {}
+    for g, v in close + skewed + same:
+        wanted.setdefault(g, []).append(v)
+    got = order_statistics(df, ["g"], lambda n: F.array(F.lit(0).cast("long"), F.floor(n / 2), n - 1), full_span=100).collect()
+    assert {r.g for r in got} == set(wanted)
+    for r in got:
+        ordered = sorted(wanted[r.g])
+        assert r.n == len(ordered) and r.found == {k: ordered[k] for k in (0, r.n // 2, r.n - 1)}
+
+
 def test_levels_are_ranked_over_many_tasks(spark):
     from pyspark.sql import functions as F
 
