@@ -96,7 +96,7 @@ def start_available(spark: SparkSession, writer: DataStreamWriter, out_dir: str)
         spark.conf.set(name, before)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
@@ -110,8 +110,8 @@ def run_request_scoring(spark: SparkSession, bundle: mdl.ModelBundle, source: st
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select(*SCORED_COLUMNS, "channel", "event_time", "payload").persist()
-        _write_batch(batch.select(*SCORED_COLUMNS, "channel"), f"{out_dir}/scored", batch_id)
-        _write_batch(batch.where(F.col("status") != "ok").select(
+        write_batch(batch.select(*SCORED_COLUMNS, "channel"), f"{out_dir}/scored", batch_id)
+        write_batch(batch.where(F.col("status") != "ok").select(
             "request_id", "SK_ID_CURR", "received_at", "channel", F.col("status").alias("reason"), "payload"),
             f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
