@@ -95,6 +95,19 @@ def segment_performance(scored: DataFrame, app: DataFrame) -> DataFrame:
         (F.col("mean_probability") - rate).alias("calibration_gap"), "auc")
 
 
+def decile_cuts(long: DataFrame) -> DataFrame:
+    """``column_name`` and ``cuts``: the distinct values below which each tenth of a column's values ends."""
+    deciles = F.sequence(F.lit(1), F.lit(BINS - 1))
+    return order_statistics(long, ["column_name"], lambda n: F.array_distinct(
+        F.transform(deciles, lambda k: F.ceil(k * n / BINS).cast("long") - 1))).select(
+        "column_name", F.array_distinct(F.map_values("found")).alias("cuts"))
+
+
+def cuts_below() -> Column:
+    """The number of ``cuts`` below ``v``, which tells its bin."""
+    return F.size(F.filter(F.coalesce("cuts", F.array().cast("array<double>")), lambda cut: cut < F.col("v")))
+
+
 def population_stability(train: DataFrame, score: DataFrame, exclude=("SK_ID_CURR",)) -> DataFrame:
     """Population stability index of every column that both tables have.
 
@@ -109,13 +122,9 @@ def population_stability(train: DataFrame, score: DataFrame, exclude=("SK_ID_CUR
         return long_values(train, cols, kind=kind).withColumn("is_train", F.lit(True)).union(
             long_values(score, cols, kind=kind).withColumn("is_train", F.lit(False)))
 
-    deciles = F.sequence(F.lit(1), F.lit(BINS - 1))
-    cuts = order_statistics(long_values(train, numbers), ["column_name"], lambda n: F.array_distinct(
-        F.transform(deciles, lambda k: F.ceil(k * n / BINS).cast("long") - 1))).select(
-        "column_name", F.array_distinct(F.map_values("found")).alias("cuts"))
-    below = F.size(F.filter(F.coalesce("cuts", F.array().cast("array<double>")), lambda cut: cut < F.col("v")))
+    cuts = decile_cuts(long_values(train, numbers))
     binned = both(numbers, "double").join(F.broadcast(cuts), "column_name", "left").select(
-        "column_name", F.when(F.col("v").isNotNull(), below).cast("string").alias("bin"), "is_train", F.lit(False).alias("is_text"))
+        "column_name", F.when(F.col("v").isNotNull(), cuts_below()).cast("string").alias("bin"), "is_train", F.lit(False).alias("is_text"))
     named = both(texts, "string").select("column_name", F.col("v").alias("bin"), "is_train", F.lit(True).alias("is_text"))
     counts = binned.union(named).groupBy("column_name", "is_text", "bin").agg(
         count_where(F.col("is_train")).alias("t"), count_where(~F.col("is_train")).alias("s"))
