@@ -231,14 +231,14 @@ def fit_prep(joined: DataFrame, label: str = "TARGET", key: str = "SK_ID_CURR",
     return FeaturePrep(vocab=vocab, features=features, sources=sources, rates=rates, label=label, key=key)
 
 
-def encode(joined: DataFrame, prep: FeaturePrep, keep_label: bool = False, fitted_on: bool = False) -> DataFrame:
+def encode(joined: DataFrame, prep: FeaturePrep, keep_label: bool = False, fitted_on: bool = False, keep=()) -> DataFrame:
     """Key first, then the fitted features in order; absent inputs are missing,
     unseen or missing text levels give all-zero indicators.  ``fitted_on`` says
-    that ``prep`` was fitted on these very rows."""
+    that ``prep`` was fitted on these very rows; ``keep`` names further columns to return."""
     joined = add_level_rates(joined, prep, fitted_on)
     coded = {r["name"] for r in prep.rates.values()}
     present = set(joined.columns)
-    cols = [F.col(prep.key)]
+    cols = [F.col(prep.key), *map(F.col, keep)]
     if keep_label and prep.label in present:
         cols.append(F.col(prep.label))
     for name in prep.features:
@@ -254,6 +254,12 @@ def encode(joined: DataFrame, prep: FeaturePrep, keep_label: bool = False, fitte
     return joined.select(*cols)
 
 
+def drawn_from(prep: FeaturePrep, rollup: DataFrame) -> list[str]:
+    """The features made from the columns of a history rollup."""
+    own = set(rollup.columns) - {prep.key}
+    return [name for name in prep.features if prep.sources[name][0] in own]
+
+
 def history_tables(spark: SparkSession, data_dir: str, names=HISTORY_TABLES) -> dict[str, DataFrame]:
     return {n: read_table(spark, data_dir, n) for n in names}
 

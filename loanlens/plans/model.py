@@ -222,7 +222,8 @@ def _auc(scored: DataFrame) -> float | None:
 
 def train_default_model(spark: SparkSession, data_dir: str, params: dict | None = None):
     """Build features from the current tables, split, fit on the training split,
-    score both splits, refit on all rows, save.
+    score both splits, refit on all rows, save.  The model from before the refit
+    is kept with its holdout rows (``assessed_model``).
 
     Returns (summary rows, bundle, holdout scores path)."""
     matrix, prep = build_training_features(spark, data_dir)
@@ -231,6 +232,10 @@ def train_default_model(spark: SparkSession, data_dir: str, params: dict | None
     train = parts.where(F.col("split") == "train").drop("split")
     holdout = parts.where(F.col("split") == "holdout").drop("split")
     bundle = fit_bundle(train, prep, params)
+    kept = work_path(spark, data_dir, "assessed")
+    holdout.write.mode("overwrite").parquet(f"{kept}/holdout")
+    holdout = spark.read.parquet(f"{kept}/holdout")
+    bundle.save(spark, kept)
     summary = []
     for name, rows in (("train", train), ("holdout", holdout)):
         path = work_path(spark, data_dir, f"{name}_scores")
@@ -242,9 +247,8 @@ def train_default_model(spark: SparkSession, data_dir: str, params: dict | None
     path = model_dir(spark, data_dir)
     final.save(spark, path)
     reloaded = ModelBundle.load(spark, path)
-    check = holdout.limit(0) if holdout is None else holdout
-    a = final.score(check).select("SK_ID_CURR", F.col("probability").alias("a"))
-    b = reloaded.score(check).select("SK_ID_CURR", F.col("probability").alias("b"))
+    a = final.score(holdout).select("SK_ID_CURR", F.col("probability").alias("a"))
+    b = reloaded.score(holdout).select("SK_ID_CURR", F.col("probability").alias("b"))
     mismatched = a.join(b, "SK_ID_CURR").where(F.col("a") != F.col("b")).count()
     if mismatched:
         raise RuntimeError(f"reloaded model changed {mismatched} holdout scores")
@@ -265,6 +269,16 @@ def saved_model(spark: SparkSession, data_dir: str) -> ModelBundle:
     return bundle
 
 
+def assessed_model(spark: SparkSession, data_dir: str) -> tuple[ModelBundle, DataFrame]:
+    """The default model from before its refit on all rows, and the feature rows held out from it."""
+    path = work_path(spark, data_dir, "assessed")
+    bundle = ModelBundle.load(spark, path)
+    if bundle is None:
+        train_default_model(spark, data_dir)
+        bundle = ModelBundle.load(spark, path)
+    return bundle, spark.read.parquet(f"{path}/holdout")
+
+
 def booster_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's split-gain importances, normalised to sum to 1, ranked."""
     bundle = saved_model(spark, data_dir)

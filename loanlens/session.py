@@ -50,7 +50,7 @@ def data_tag(data_dir: str) -> str:
 
 # Bumped whenever the layout or meaning of stored artefacts changes, so a new
 # release never reads artefacts written by an older one.
-ARTEFACT_VERSION = "v2"
+ARTEFACT_VERSION = "v3"
 
 
 def work_path(spark: SparkSession, data_dir: str, *parts: str) -> str:

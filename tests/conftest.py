@@ -39,3 +39,12 @@ def con(data_dir):
     from tests.helpers import duck
 
     return duck(data_dir)
+
+
+@pytest.fixture(scope="session")
+def quick_model(spark, data_dir):
+    """A model of a few trees over all features, for tests of how rows are scored and not how well."""
+    from loanlens.plans import model
+
+    matrix, prep = model.training_features(spark, data_dir)
+    return model.fit_bundle(matrix, prep, {"maxIter": 5, "maxDepth": 3})
