@@ -8,10 +8,11 @@ split by the training cover of each branch.  For one leaf that value is
 v * prod_{j on path} (o_j if j in S else z_j), where o_j says whether the
 applicant follows the leaf's branches on feature j and z_j is the product
 of the cover shares of those branches, so each leaf's Shapley values
-follow from the coefficients of prod_j (z_j + o_j t).  The trees are
-shipped to the executors with the task, and each Arrow batch of
-applicants is processed as NumPy arrays, one vector operation per leaf
-and path feature.
+follow from the coefficients of prod_j (z_j + o_j t).  They depend on the
+applicant only through the o_j, so each leaf gets a table of its
+contributions for every pattern of followed branches.  The tables are
+shipped to the executors with the task, where each Arrow batch of
+applicants is looked up in them as NumPy arrays.
 """
 
 from __future__ import annotations
@@ -85,44 +86,67 @@ def _leaf_paths(tree: dict):
     return out
 
 
-def _weights(d: int) -> np.ndarray:
-    return np.array([math.factorial(k) * math.factorial(d - k - 1) / math.factorial(d) for k in range(d)])
+def _leaf_contributions(share: np.ndarray) -> np.ndarray:
+    """Shapley values of a leaf of value 1, one row per feature on its path.
+
+    Column b holds those of an applicant who follows the leaf's branches on just
+    the features whose bits are set in b; ``share`` has the features' cover shares.
+    """
+    d = len(share)
+    follows = (np.arange(2 ** d) >> np.arange(d)[:, None]) & 1
+    weights = np.array([math.factorial(k) * math.factorial(d - k - 1) / math.factorial(d) for k in range(d)])
+    out = np.empty((d, 2 ** d))
+    for i in range(d):
+        coef = np.zeros((d, 2 ** d))
+        coef[0] = 1.0
+        for j in range(d):
+            if j != i:
+                coef[1:] = coef[1:] * share[j] + coef[:-1] * follows[j]
+                coef[0] *= share[j]
+        out[i] = (follows[i] - share[i]) * (weights @ coef)
+    return out
 
 
-def tree_shap(x: np.ndarray, trees: list[dict], scale: float = 1.0) -> tuple[np.ndarray, float]:
-    """Shapley contributions (rows x features) of the weighted sum of trees,
-    times ``scale``, and the matching expected value."""
-    n, p = x.shape
-    phi = np.zeros((n, p))
-    base = 0.0
+def leaf_tables(trees: list[dict], scale: float = 1.0) -> tuple[list[tuple], float]:
+    """The leaves of the weighted sum of trees, times ``scale``, and its expected value.
+
+    A leaf is (features, low, high, contributions): an applicant follows it on a
+    feature if low < value <= high.  Its table has 2^d columns for d features on
+    the path, so trees should stay at a moderate depth.
+    """
+    leaves, base = [], 0.0
     for tree in trees:
-        w = tree["weight"] * scale
         for value, path in _leaf_paths(tree):
-            feats = sorted({f for f, _, _, _ in path})
-            z = {f: 1.0 for f in feats}
-            o = {f: np.ones(n) for f in feats}
-            for f, thr, goes_left, share in path:
-                z[f] *= share
-                follows = x[:, f] <= thr if goes_left else x[:, f] > thr
-                o[f] = o[f] * follows
-            base += w * value * float(np.prod([z[f] for f in feats])) if feats else w * value
-            d = len(feats)
-            if d == 0:
-                continue
-            wk = _weights(d)
-            for i in feats:
-                coef = np.zeros((n, d))
-                coef[:, 0] = 1.0
-                deg = 0
-                for j in feats:
-                    if j == i:
-                        continue
-                    nxt = coef * z[j]
-                    nxt[:, 1:deg + 2] += coef[:, 0:deg + 1] * o[j][:, None]
-                    coef = nxt
-                    deg += 1
-                phi[:, i] += w * value * (o[i] - z[i]) * (coef @ wk)
-    return phi, base
+            features = sorted({f for f, _, _, _ in path})
+            low, high, share = np.full(len(features), -np.inf), np.full(len(features), np.inf), np.ones(len(features))
+            for f, threshold, goes_left, part in path:
+                i = features.index(f)
+                share[i] *= part
+                if goes_left:
+                    high[i] = min(high[i], threshold)
+                else:
+                    low[i] = max(low[i], threshold)
+            value *= tree["weight"] * scale
+            base += value * float(share.prod())
+            if features:
+                leaves.append((features, low, high, value * _leaf_contributions(share)))
+    return leaves, base
+
+
+def tree_shap(x: np.ndarray, leaves: list[tuple]) -> np.ndarray:
+    """Shapley contributions (rows x features), looked up leaf by leaf."""
+    columns = np.ascontiguousarray(x.T)
+    phi = np.zeros(columns.shape)
+    for features, low, high, table in leaves:
+        pattern = np.zeros(len(x), dtype=np.intp)
+        for i, f in enumerate(features):
+            follows = columns[f] <= high[i]
+            if low[i] > -np.inf:
+                follows &= columns[f] > low[i]
+            pattern |= follows.astype(np.intp) << i
+        for i, f in enumerate(features):
+            phi[f] += table[i][pattern]
+    return phi.T
 
 
 def attributions(spark: SparkSession, matrix: DataFrame, bundle: mdl.ModelBundle, bundle_path: str,
@@ -131,7 +155,7 @@ def attributions(spark: SparkSession, matrix: DataFrame, bundle: mdl.ModelBundle
     contribution, and the model's expected log-odds.  With ``largest``, only
     that many features of each applicant, by absolute contribution and name."""
     ship_package(spark)
-    trees = load_trees(spark, bundle, bundle_path)
+    leaves, base = leaf_tables(load_trees(spark, bundle, bundle_path), scale=2.0)
     names = list(bundle.prep.features)
     fills = np.array([0.0 if bundle.fill.get(c) is None else float(bundle.fill[c]) for c in names])
     by_name = np.argsort(np.argsort(names))
@@ -143,8 +167,10 @@ def attributions(spark: SparkSession, matrix: DataFrame, bundle: mdl.ModelBundle
         for pdf in batches:
             raw = pdf[names].to_numpy(dtype="float64", na_value=np.nan)
             x = np.where(np.isnan(raw), fills, raw)
-            phi, base = tree_shap(x, trees, scale=2.0)
-            order = np.lexsort((np.broadcast_to(by_name, phi.shape), -np.abs(phi)), axis=1)[:, :largest]
+            phi = tree_shap(x, leaves)
+            order = np.broadcast_to(np.arange(len(names)), phi.shape)
+            if largest is not None:
+                order = np.lexsort((np.broadcast_to(by_name, phi.shape), -np.abs(phi)), axis=1)[:, :largest]
             yield pd.DataFrame({
                 key: np.repeat(pdf[key].to_numpy(dtype="int64"), order.shape[1]),
                 "feature": np.array(names, dtype=object)[order].reshape(-1),

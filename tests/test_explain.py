@@ -4,7 +4,7 @@ import math
 import numpy as np
 import pytest
 
-from loanlens.plans.explain import tree_shap
+from loanlens.plans.explain import leaf_tables, tree_shap
 
 
 def _tree():
@@ -50,7 +50,8 @@ def test_tree_shap_matches_brute_force_shapley():
     t2["weight"] = 0.3
     trees.append(t2)
     x = rng.uniform(-1, 3, size=(25, 3))
-    phi, base = tree_shap(x, trees)
+    leaves, base = leaf_tables(trees)
+    phi = tree_shap(x, leaves)
     for r in range(len(x)):
         assert phi[r] == pytest.approx(_brute(trees, x[r], 3), abs=1e-12)
         full = sum(t["weight"] * _expect(t, x[r], {0, 1, 2}) for t in trees)
