@@ -4,7 +4,10 @@ import math
 import numpy as np
 import pytest
 
+from loanlens.operators import decide
+from loanlens.plans import explain, features, scoring
 from loanlens.plans.explain import leaf_tables, tree_shap
+from loanlens.sources.tables import read_table
 
 
 def _tree():
@@ -58,3 +61,26 @@ def test_tree_shap_matches_brute_force_shapley():
         assert base + phi[r].sum() == pytest.approx(full, abs=1e-12)
     empty = sum(t["weight"] * _expect(t, x[0], set()) for t in trees)
     assert base == pytest.approx(empty)
+
+
+def test_explanations_agree_with_scores_attributions_and_reasons(spark, data_dir, quick_model, monkeypatch, tmp_path):
+    path = str(tmp_path / "model")
+    quick_model.save(spark, path)
+    monkeypatch.setattr(explain.mdl, "saved_model", lambda *_: quick_model)
+    monkeypatch.setattr(explain.mdl, "model_dir", lambda *_: path)
+    app, tables = read_table(spark, data_dir, "application_test"), features.stored_rollups(spark, data_dir)
+    scores = {r.SK_ID_CURR: r for r in scoring.score_applications(spark, quick_model, app, tables).collect()}
+    contributions, codes = {}, {}
+    for r in explain.feature_attributions(spark, data_dir, "application_test").collect():
+        contributions.setdefault(r.SK_ID_CURR, {})[r.feature] = r.contribution
+    for r in decide.reason_codes(explain.reason_inputs(spark, app, tables)).collect():
+        codes.setdefault((r.SK_ID_CURR, r.direction), set()).add(r.code)
+    got = explain.applicant_explanation(spark, data_dir).collect()
+    assert len(got) == len(scores)
+    for r in got:
+        assert (r.probability, r.risk_band) == (scores[r.SK_ID_CURR].probability, scores[r.SK_ID_CURR].risk_band)
+        largest = sorted(contributions[r.SK_ID_CURR].items(), key=lambda c: (-abs(c[1]), c[0]))[:3]
+        assert [(f.feature, f.contribution) for f in r.top_features] == largest
+        assert all(f.impact == ("raises risk" if f.contribution > 0 else "lowers risk") for f in r.top_features)
+        assert set(r.positive_reasons or []) == codes.get((r.SK_ID_CURR, "positive"), set())
+        assert set(r.negative_reasons or []) == codes.get((r.SK_ID_CURR, "negative"), set())
