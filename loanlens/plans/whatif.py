@@ -37,13 +37,13 @@ def limit_offers(bundle: mdl.ModelBundle, app: DataFrame, tables: dict[str, Data
     sizes = sizes.withColumns({c: F.col(c) * F.col("share") for c in LOAN_AMOUNTS if c in app.columns})
     rows = feat.clean_features(app_ops.application_features(sizes), bureau_cols)
     scored = bundle.score(feat.encode(rows, bundle.prep, keep=("requested_credit", "share")))
-    best = F.max(F.when(F.col("probability") < low_risk, F.struct("share", "probability")))
+    low = F.when(F.col("probability") < low_risk, F.col("share"))
     offers = scored.groupBy("SK_ID_CURR").agg(
         F.first("requested_credit").alias("requested_credit"),
-        F.max(F.when(F.col("share") == 1, F.col("probability"))).alias("requested_probability"), best.alias("best"))
-    return offers.select("SK_ID_CURR", "requested_credit", "requested_probability", F.col("best.share").alias("offered_share"),
-                         (F.col("requested_credit") * F.col("best.share")).alias("offered_credit"),
-                         F.col("best.probability").alias("offered_probability"))
+        F.max(F.when(F.col("share") == 1, F.col("probability"))).alias("requested_probability"),
+        F.max(low).alias("offered_share"), F.max_by("probability", low).alias("offered_probability"))
+    return offers.select("SK_ID_CURR", "requested_credit", "requested_probability", "offered_share",
+                         (F.col("requested_credit") * F.col("offered_share")).alias("offered_credit"), "offered_probability")
 
 
 def credit_limit_offers(spark: SparkSession, data_dir: str) -> DataFrame:
