@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.operators.spread import spread
+
 INSTALMENT_KEY = ["SK_ID_PREV", "SK_ID_CURR", "NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT", "AMT_INSTALMENT"]
 # Amounts are doubles, so sums of payments can miss the amount due by rounding.
 ROUNDING_GAP = 0.0005
@@ -23,7 +25,7 @@ def settle_instalments(inst: DataFrame) -> DataFrame:
     paid = F.col("DAYS_ENTRY_PAYMENT").isNotNull() & F.col("AMT_PAYMENT").isNotNull()
     amount = F.when(paid, F.col("AMT_PAYMENT"))
     # whole-number columns only: grouping normalizes doubles, so a partitioning by them isn't recognized
-    days = (inst.repartition("SK_ID_PREV", "SK_ID_CURR", "NUM_INSTALMENT_NUMBER").dropDuplicates()
+    days = (spread(inst, "SK_ID_PREV", "SK_ID_CURR", "NUM_INSTALMENT_NUMBER").dropDuplicates()
             .groupBy(*INSTALMENT_KEY, F.when(paid, F.col("DAYS_ENTRY_PAYMENT")).alias("_day"))
             .agg(F.count(amount).alias("_payments"), F.sum(amount).alias("_paid")))
     upto = Window.partitionBy(*INSTALMENT_KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
