@@ -10,6 +10,7 @@ from loanlens.operators import evaluate
 from loanlens.operators.profile import long_values, numeric_columns, text_columns
 from loanlens.operators.quantiles import order_statistics
 from loanlens.operators.segments import age_band, with_income_quintile
+from loanlens.operators.spread import spread
 
 # Stands for the share of an empty bin, so that its logarithm exists.
 EMPTY_SHARE = 0.0001
@@ -148,17 +149,19 @@ def population_stability(train: DataFrame, score: DataFrame, exclude=("SK_ID_CUR
 def roll_rates(balance: DataFrame, bureau: DataFrame) -> DataFrame:
     """How outside loans move between monthly delinquency states, per credit type ('unknown' without a loan record).
 
-    One shuffle by loan removes repeated months and pairs each month with the next.
+    One shuffle by loan removes repeated months and pairs each month with the
+    next; a loan's steps are counted there, before its credit type is looked up.
     """
-    months = (balance.where("SK_ID_BUREAU is not null and MONTHS_BALANCE is not null").select("SK_ID_BUREAU", "MONTHS_BALANCE", "STATUS")
-              .repartition("SK_ID_BUREAU").dropDuplicates())
+    months = spread(balance.where("SK_ID_BUREAU is not null and MONTHS_BALANCE is not null")
+                    .select("SK_ID_BUREAU", "MONTHS_BALANCE", "STATUS"), "SK_ID_BUREAU").dropDuplicates()
     following = Window.partitionBy("SK_ID_BUREAU").orderBy("MONTHS_BALANCE").rangeBetween(1, 1)
     steps = months.withColumn("_next", F.collect_list(F.struct("STATUS")).over(following)).select(
         "SK_ID_BUREAU", F.col("STATUS").alias("from_status"), F.inline("_next").alias("to_status"))
+    steps = steps.groupBy("SK_ID_BUREAU", "from_status", "to_status").agg(F.count(F.lit(1)).alias("steps"))
     types = bureau.groupBy("SK_ID_BUREAU").agg(F.min("CREDIT_TYPE").alias("credit_type"))
     rolled = (steps.join(types, "SK_ID_BUREAU", "left")
               .groupBy(F.coalesce("credit_type", F.lit("unknown")).alias("credit_type"), "from_status", "to_status")
-              .agg(F.count(F.lit(1)).alias("steps")))
+              .agg(F.sum("steps").alias("steps")))
     return rolled.withColumn("roll_rate", F.col("steps") / F.sum("steps").over(Window.partitionBy("credit_type", "from_status")))
 
 
