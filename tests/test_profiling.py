@@ -76,6 +76,25 @@ def test_order_statistics_of_values_that_lie_close_together(spark):
         assert r.n == len(ordered) and r.found == {k: ordered[k] for k in (0, r.n // 2, r.n - 1)}
 
 
+@pytest.mark.parametrize("full_span", [1_000_000, 50])
+def test_column_quantiles_equal_percentile(spark, full_span):
+    from pyspark.sql import functions as F
+
+    from loanlens.operators.quantiles import column_quantiles
+
+    df = spark.range(5_000).select(
+        (F.randn(1) * 100).alias("wide"), (F.rand(2) * 0.001 + 5).alias("close"), (F.col("id") % 3 == 0).cast("int").alias("flag"),
+        F.when(F.rand(3) < 0.5, F.rand(4) - 1).alias("gaps"), F.when(F.rand(5) < 0.5, -0.0).otherwise(0.0).alias("zeros"),
+        F.lit(None).cast("double").alias("empty")).persist()
+    probs = [0.0, 0.25, 0.5, 0.77, 1.0]
+    wanted = df.agg(*[F.percentile(c, probs).alias(c) for c in df.columns], *[F.count(c).alias(f"n_{c}") for c in df.columns]).first()
+    got = {r.column_name: (r.n, r.q) for r in column_quantiles(df, df.columns, probs, full_span).collect()}
+    df.unpersist()
+    assert set(got) == set(df.columns) - {"empty"}
+    for c, (n, q) in got.items():
+        assert n == wanted[f"n_{c}"] and q == pytest.approx(wanted[c], rel=1e-12, abs=1e-12)
+
+
 def test_levels_are_ranked_over_many_tasks(spark):
     from pyspark.sql import functions as F
 
