@@ -18,14 +18,22 @@ log = logging.getLogger(__name__)
 
 
 def column_report(df: DataFrame) -> DataFrame:
-    """``column_name``, ``rows``, ``missing`` and the exact number of ``distinct_values`` per column; 0 equals -0."""
-    values = [(F.col(f.name) + 0.0 if isinstance(f.dataType, T.DoubleType) else F.col(f.name)).cast("string").alias(f.name)
-              for f in df.schema.fields]
-    counts = df.select(*values).unpivot([], df.columns, "column_name", "v").groupBy("column_name", "v").agg(
-        F.count(F.lit(1)).alias("n"))
-    return counts.groupBy("column_name").agg(
-        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("missing"),
-        F.count("v").alias("distinct_values"))
+    """``column_name``, ``rows``, ``missing`` and the exact number of ``distinct_values`` per column; 0 equals -0.
+
+    Numbers are counted as numbers, since writing each one out as a text takes longer than all the rest.
+    """
+    kinds: dict[str, list[str]] = {}
+    for f in df.schema.fields:
+        kind = "bigint" if isinstance(f.dataType, T.IntegralType) else "double" if isinstance(f.dataType, T.DoubleType) else "string"
+        kinds.setdefault(kind, []).append(f.name)
+    counts = []
+    for kind, names in kinds.items():
+        values = df.select(*[F.col(c).cast(kind).alias(c) for c in names]).unpivot([], names, "column_name", "v")
+        counts.append(values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+                      .select("column_name", F.col("v").isNull().alias("absent"), "n"))
+    return reduce(DataFrame.union, counts).groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.coalesce(F.sum(F.when(F.col("absent"), F.col("n"))), F.lit(0)).alias("missing"),
+        F.count_if(~F.col("absent")).alias("distinct_values"))
 
 
 UNREADABLE = "UNREADABLE_COLUMNS"

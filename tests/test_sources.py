@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from loanlens.plans import uploads
 from loanlens.sources import csv
 from loanlens.sources.tables import read_table, tables_version
 
@@ -113,3 +114,10 @@ def test_mixed_imputation_values(spark, data_dir, con):
     assert got["NAME_INCOME_TYPE"].fill_value == mode and got["NAME_INCOME_TYPE"].method == "mode"
     heavy = [r for r in got.values() if r.method == "constant"]
     assert all(r.fill_value == "Unknown" and r.missing_share > 0.5 for r in heavy)
+
+
+def test_column_report_counts_numbers_as_numbers(spark):
+    rows = [(2**53, 0.0, "a"), (2**53 + 1, -0.0, "a"), (None, None, "b"), (None, 0.5, None)]
+    report = uploads.column_report(spark.createDataFrame(rows, "id long, amount double, name string"))
+    assert sorted(map(tuple, report.collect())) == [("amount", 4, 1, 2), ("id", 4, 2, 2), ("name", 4, 1, 2)]
+    assert "as string" not in report._jdf.queryExecution().optimizedPlan().toString()
