@@ -73,6 +73,14 @@ def test_rates_of_rare_levels_do_not_tell_their_own_label(spark):
     assert coded.select("NAME_DEFAULT_RATE").distinct().count() == 1
 
 
+def test_rows_of_a_fit_are_dealt_out_evenly(spark):
+    """All rows come from one partition, as they do from a single large file."""
+    n = 900_000
+    rows = spark.range(0, n, 1, 1).withColumnRenamed("id", "SK_ID_CURR")
+    sizes = [r["count"] for r in model.in_tasks(rows, n, "SK_ID_CURR").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n and max(sizes) <= model.MOST_TASK_ROWS and len(sizes) % spark.sparkContext.defaultParallelism == 0
+
+
 @pytest.fixture(scope="module")
 def trained(spark, data_dir):
     summary, bundle, _ = model.train_default_model(spark, data_dir)
