@@ -1,4 +1,5 @@
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,21 @@ def test_rows_of_a_fit_are_dealt_out_evenly(spark):
     assert sum(sizes) == n and max(sizes) <= model.MOST_TASK_ROWS and len(sizes) % spark.sparkContext.defaultParallelism == 0
 
 
+def test_both_fits_of_a_training_run_at_the_same_time(spark, data_dir, monkeypatch, tmp_path):
+    """Each fit waits for the other to begin, which never happens when they take turns."""
+    built, fit, both = model.training_features(spark, data_dir), model.fit_bundle, threading.Barrier(2, timeout=60)
+
+    def fit_together(matrix, prep, params):
+        both.wait()
+        return fit(matrix, prep, params)
+
+    monkeypatch.setattr(model, "build_training_features", lambda *_: built)
+    monkeypatch.setattr(model, "work_path", lambda spark, data_dir, *parts: str(tmp_path.joinpath(*parts)))
+    monkeypatch.setattr(model, "fit_bundle", fit_together)
+    summary, _, _ = model.train_default_model(spark, data_dir, {"maxIter": 2, "maxDepth": 2})
+    assert sum(rows for _, rows, _, _ in summary) == built[0].count()
+
+
 @pytest.fixture(scope="module")
 def trained(spark, data_dir):
     summary, bundle, _ = model.train_default_model(spark, data_dir)

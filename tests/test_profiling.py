@@ -95,6 +95,18 @@ def test_column_quantiles_equal_percentile(spark, full_span):
         assert n == wanted[f"n_{c}"] and q == pytest.approx(wanted[c], rel=1e-12, abs=1e-12)
 
 
+def test_values_of_all_columns_are_counted_in_one_batch():
+    """A batch for each column of a wide table takes longer than counting its values."""
+    import pyarrow as pa
+
+    from loanlens.operators.quantiles import _batch_sizes
+
+    rows = pa.RecordBatch.from_pydict({"a": [2.0, None, 1.0, 2.0], "empty": pa.array([None] * 4, pa.float64()), "b": [-1.0, 0.0, -0.0, -1.0]})
+    sizes, = _batch_sizes(iter([rows, rows.slice(0, 0)]))
+    assert [(r["column_name"], r["_c"], r["_low"], r["_high"]) for r in sizes.to_pylist()] == [
+        ("a", 1, 1.0, 1.0), ("a", 2, 2.0, 2.0), ("b", 2, -1.0, -1.0), ("b", 2, 0.0, 0.0)]
+
+
 def test_levels_are_ranked_over_many_tasks(spark):
     from pyspark.sql import functions as F
 
