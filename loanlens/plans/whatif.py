@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loanlens.functions import DASHBOARD_BANDS, risk_band
 from loanlens.operators import application as app_ops
 from loanlens.operators import evaluate
+from loanlens.operators.spread import spread
 from loanlens.plans import features as feat
 from loanlens.plans import model as mdl
 from loanlens.session import ensure_checkpoint_dir, run_path
@@ -23,6 +24,16 @@ OFFER_STEPS = 20
 LOAN_AMOUNTS = ("AMT_CREDIT", "AMT_ANNUITY")
 
 
+def in_cases(rows: DataFrame, column: str, cases: list, n_rows: int | None = None) -> DataFrame:
+    """Every applicant's row once per case, named in ``column``.
+
+    Copies are made and scored in the task that holds the row, so the rows are
+    dealt out by their number after copying and not by their size before it.
+    """
+    dealt = spread(rows, "SK_ID_CURR", task_rows=max(1, mdl.MOST_TASK_ROWS // len(cases)), n_rows=n_rows)
+    return dealt.withColumn(column, F.explode(F.array(*map(F.lit, cases))))
+
+
 def limit_offers(bundle: mdl.ModelBundle, app: DataFrame, tables: dict[str, DataFrame], steps: int = OFFER_STEPS,
                  low_risk: float = DASHBOARD_BANDS[0]) -> DataFrame:
     """Per applicant, the largest share of the requested loan with a probability below ``low_risk``.
@@ -55,7 +66,7 @@ def credit_limit_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def withhold(matrix: DataFrame, groups: dict[str, list[str]]) -> DataFrame:
     """Every feature row once per group, named in ``withheld``, with the features of that group missing."""
-    rows = matrix.withColumn("withheld", F.explode(F.array(*map(F.lit, groups))))
+    rows = in_cases(matrix, "withheld", list(groups))
     lost: dict[str, list[str]] = {}
     for group, features in groups.items():
         for name in features:

@@ -65,3 +65,10 @@ def test_withheld_history_scores_as_if_not_uploaded(spark, data_dir, quick_model
     a = quick_model.score(whatif.withhold(full, {"x": lost}))
     b = scoring.score_applications(spark, quick_model, app, {n: t for n, t in tables.items() if n != "installments_payments"})
     assert {r.SK_ID_CURR: r.probability for r in a.collect()} == {r.SK_ID_CURR: r.probability for r in b.collect()}
+
+
+def test_rows_are_dealt_out_before_histories_are_withheld(spark):
+    """Copies are scored in the task that holds the row, so a small table in one part would keep all but one core idle."""
+    rows = spark.range(0, 1_000, 1, 1).select(F.col("id").alias("SK_ID_CURR"), F.lit(1.0).alias("a"))
+    tasks = whatif.withhold(rows, {"none": [], "all": ["a"]}).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == spark.sparkContext.defaultParallelism and sum(r["count"] for r in tasks) == 2_000
