@@ -34,6 +34,12 @@ def in_cases(rows: DataFrame, column: str, cases: list, n_rows: int | None = Non
     return dealt.withColumn(column, F.explode(F.array(*map(F.lit, cases))))
 
 
+def loan_sizes(joined: DataFrame, steps: int, n_rows: int | None = None) -> DataFrame:
+    """Every application at each share of the requested loan."""
+    sizes = in_cases(joined, "share", [k / steps for k in range(1, steps + 1)], n_rows)
+    return sizes.withColumns({c: F.col(c) * F.col("share") for c in LOAN_AMOUNTS if c in joined.columns})
+
+
 def limit_offers(bundle: mdl.ModelBundle, app: DataFrame, tables: dict[str, DataFrame], steps: int = OFFER_STEPS,
                  low_risk: float = DASHBOARD_BANDS[0]) -> DataFrame:
     """Per applicant, the largest share of the requested loan with a probability below ``low_risk``.
@@ -42,11 +48,10 @@ def limit_offers(bundle: mdl.ModelBundle, app: DataFrame, tables: dict[str, Data
     Risk needn't fall with the loan, so every size is scored.  The offer is
     NULL where no size is low risk.
     """
+    n_rows = app.count()
     app = app.where(F.col("SK_ID_CURR").isNotNull()).dropDuplicates(["SK_ID_CURR"])
     joined, bureau_cols = feat.join_rollups(app.withColumn("requested_credit", F.col("AMT_CREDIT").cast("double")), tables)
-    sizes = joined.withColumn("share", F.explode(F.array(*[F.lit(k / steps) for k in range(1, steps + 1)])))
-    sizes = sizes.withColumns({c: F.col(c) * F.col("share") for c in LOAN_AMOUNTS if c in app.columns})
-    rows = feat.clean_features(app_ops.application_features(sizes), bureau_cols)
+    rows = feat.clean_features(app_ops.application_features(loan_sizes(joined, steps, n_rows)), bureau_cols)
     scored = bundle.score(feat.encode(rows, bundle.prep, keep=("requested_credit", "share")))
     low = F.when(F.col("probability") < low_risk, F.col("share"))
     offers = scored.groupBy("SK_ID_CURR").agg(

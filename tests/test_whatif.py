@@ -72,3 +72,11 @@ def test_rows_are_dealt_out_before_histories_are_withheld(spark):
     rows = spark.range(0, 1_000, 1, 1).select(F.col("id").alias("SK_ID_CURR"), F.lit(1.0).alias("a"))
     tasks = whatif.withhold(rows, {"none": [], "all": ["a"]}).groupBy(F.spark_partition_id()).count().collect()
     assert len(tasks) == spark.sparkContext.defaultParallelism and sum(r["count"] for r in tasks) == 2_000
+
+
+def test_applications_are_dealt_out_before_loan_sizes_are_tried(spark):
+    rows = spark.range(0, 1_000, 1, 1).select(F.col("id").alias("SK_ID_CURR"), F.lit(100.0).alias("AMT_CREDIT"))
+    sizes = whatif.loan_sizes(rows, 4, n_rows=200_000)
+    tasks = sizes.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 16 and sum(r["count"] for r in tasks) == 4_000
+    assert {r.AMT_CREDIT for r in sizes.select("AMT_CREDIT").distinct().collect()} == {25.0, 50.0, 75.0, 100.0}
