@@ -107,6 +107,18 @@ def test_values_of_all_columns_are_counted_in_one_batch():
         ("a", 1, 1.0, 1.0), ("a", 2, 2.0, 2.0), ("b", 2, -1.0, -1.0), ("b", 2, 0.0, 0.0)]
 
 
+def test_buckets_are_merged_over_the_batches_of_a_task():
+    """Passed on batch by batch, the buckets would be nearly as many as the values."""
+    import pyarrow as pa
+
+    from loanlens.operators.quantiles import _batch_sizes
+
+    batches = [pa.RecordBatch.from_pydict({"a": a}) for a in ([2.0, 1.0], [2.0001, -3.0], [1.0])]
+    sizes, = _batch_sizes(iter(batches))
+    assert [(r["_c"], r["_low"], r["_high"]) for r in sizes.to_pylist()] == [(1, -3.0, -3.0), (2, 1.0, 1.0), (2, 2.0, 2.0001)]
+    assert [b.num_rows for b in _batch_sizes(iter(batches), most=2)] == [3, 1]
+
+
 def test_levels_are_ranked_over_many_tasks(spark):
     from pyspark.sql import functions as F
 
